@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.operators import kpis
+from shiftlens.operators import kpis, narrative, rankings, rollups, trends
 from shiftlens.sources.tables import shift_output
 
 
@@ -40,3 +40,58 @@ def descriptive_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_plant_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant and calendar month: totals with efficiency, yield and utilization."""
     return kpis.monthly_kpis(shift_output(spark, tables_dir))
+
+
+def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and day with data: output and downtime, for the production chart."""
+    return rollups.daily_series(shift_output(spark, tables_dir))
+
+
+def product_shift_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: output by product name and shift, observed pairs only."""
+    return rollups.product_shift_output(shift_output(spark, tables_dir))
+
+
+def downtime_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: downtime by reason and each reason's share of reasoned downtime."""
+    return rollups.downtime_by_reason(shift_output(spark, tables_dir))
+
+
+def best_worst_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: the highest- and lowest-output product names."""
+    return rankings.best_worst_product(shift_output(spark, tables_dir))
+
+
+def primary_downtime_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: the downtime reason with the most minutes."""
+    return rankings.primary_downtime_reason(shift_output(spark, tables_dir))
+
+
+def weekly_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: output per Sunday-ending week, empty weeks inside the span as zeros."""
+    return trends.weekly_output(shift_output(spark, tables_dir))
+
+
+def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: change in output between the last two weeks, with its wording."""
+    return trends.weekly_trend(shift_output(spark, tables_dir))
+
+
+def production_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant: up to three insight sentences joined by ' | '."""
+    return narrative.production_insights(shift_output(spark, tables_dir))
+
+
+def rolling_7day_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and day with data: output and efficiency over the trailing seven days."""
+    return trends.rolling_7day_output(shift_output(spark, tables_dir))
+
+
+def operator_weekly_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant, operator and week: shifts, output, plan and efficiency."""
+    return rollups.operator_weekly_efficiency(shift_output(spark, tables_dir))
+
+
+def plant_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All plants ranked by overall efficiency with their share of group output."""
+    return rankings.plant_league_table(shift_output(spark, tables_dir))
