@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.operators import quality, sketches
+from shiftlens.operators import anomalies, quality, sketches
 from shiftlens.session import job_folder
 from shiftlens.sources.tables import read_table, shift_output
 
@@ -52,3 +52,8 @@ def approx_distinct_operators(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_output_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant: approximate quartiles of output per shift record."""
     return sketches.approx_output_quantiles(shift_output(spark, tables_dir))
+
+
+def output_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift records whose output, waste rate or downtime is far from their line and product norm."""
+    return anomalies.output_anomalies(shift_output(spark, tables_dir))

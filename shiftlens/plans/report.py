@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.operators import narrative, rankings, rollups, trends
+from shiftlens.operators import narrative, rankings, report, rollups, trends
+from shiftlens.session import job_folder
 from shiftlens.sources.tables import shift_output
 
 
@@ -81,3 +82,32 @@ def shift_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant: recommended actions from four threshold rules and a fallback."""
     return narrative.recommendations(shift_output(spark, tables_dir))
+
+
+REPORT_INPUT_COLUMNS = (
+    "plant_id", "Date", "Shift", "Product_Name", "Machine_Operator_ID", "Planned_Production_Units",
+    "Actual_Production_Units", "Raw_Material_Used_kg", "Waste_Weight_kg", "Total_Time_Run_Minutes",
+    "Downtime_Minutes", "Downtime_Reason",
+)
+
+
+def run_plant_report(spark: SparkSession, rows: DataFrame, out_dir: str,
+                     period: str = "month") -> str:
+    """Write the report table for every plant and period, partitioned by plant.
+
+    The columns the sections need are projected and written once, so the
+    sections share one scan of the source instead of one scan each.
+    """
+    slim_path = f"{out_dir}/report_input"
+    report.with_period(rows.select(*REPORT_INPUT_COLUMNS), period) \
+        .write.mode("overwrite").parquet(slim_path)
+    slim = spark.read.parquet(slim_path)
+    out_path = f"{out_dir}/plant_report"
+    report.report_sections(slim).write.mode("overwrite").partitionBy("plant_id").parquet(out_path)
+    return out_path
+
+
+def plant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven-section report for every plant and month, as one long table."""
+    path = run_plant_report(spark, shift_output(spark, tables_dir), job_folder(spark, "plant_report"))
+    return spark.read.parquet(path).select("plant_id", "period", *report.REPORT_COLUMNS)
