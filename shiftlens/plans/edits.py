@@ -1,13 +1,14 @@
 """Edit jobs: validate and apply admin cell edits, and diff record corrections.
 
 ``run_edit_batches`` is the job a data team schedules: it writes the rejected
-edits with their causes, the audit records (one partition per batch, replaced
-on a rerun so nothing is appended twice) and the edited table as a new
-version next to the previous one.
+edits with their causes, appends the audit records of batches not yet logged
+(so a rerun adds nothing) and writes the edited table as a new version next
+to the previous one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,11 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
     classified = spark.read.parquet(classified_path)
 
     rejected_path = f"{store_dir}/rejected_edits"
-    (edits.rejected_edits(classified).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejected_path))
+    edits.rejected_edits(classified).write.mode("overwrite").parquet(rejected_path)
 
     accepted = edits.typed_edits(classified)
     audit_path = f"{store_dir}/audit_log"
-    (edits.audit_changes(table, accepted).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(audit_path))
+    append_audit(spark, edits.audit_changes(table, accepted), audit_path)
 
     last_batch = classified.agg(F.max("batch_id")).first()[0]
     snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
@@ -44,6 +43,20 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
             "snapshot": snapshot_path}
 
 
+def append_audit(spark: SparkSession, records: DataFrame, audit_path: str) -> None:
+    """Append audit records, skipping batches the log already holds.
+
+    Every batch's records are appended exactly once: a rerun over batches
+    that were logged before finds them in the log and adds nothing.
+    """
+    try:
+        logged = spark.read.parquet(audit_path).select("batch_id").distinct()
+        records = records.join(logged, "batch_id", "left_anti")
+    except AnalysisException:
+        pass
+    records.write.mode("append").parquet(audit_path)
+
+
 def _run(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return run_edit_batches(spark, shift_output(spark, tables_dir),
                             read_table(spark, tables_dir, "cell_edits"), job_folder(spark, "edits"))
