@@ -28,6 +28,14 @@ from shiftlens.schema import (
 TYPED_FIELD = {"bigint": "_long", "double": "_dbl", "string": "_str"}
 
 
+def _text_of(c: str, table: DataFrame, prefix: str = "") -> Column:
+    """Column ``prefix + c`` as text, formatted by the type of ``c`` in ``table``."""
+    dtype = table.schema[c].dataType.simpleString()
+    kind = {"bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp_ntz",
+            "timestamp": "timestamp"}.get(dtype, "string")
+    return typed_text(F.col(prefix + c), kind)
+
+
 def distinct_records(table: DataFrame) -> DataFrame:
     """The table with one row per entry_id (repeats of an entry_id are identical)."""
     return table.dropDuplicates(["entry_id"])
@@ -108,12 +116,11 @@ def apply_edits(table: DataFrame, accepted: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-def _original_cell(column_name: Column, data_type: str) -> Column:
-    """The original value of the named cell, for columns of ``data_type``."""
-    expr = None
-    for c in _columns_of(data_type):
-        expr = (F.when(column_name == c, F.col(c)) if expr is None
-                else expr.when(column_name == c, F.col(c)))
+def _original_cell(column_name: Column, data_type: str, present: Sequence[str]) -> Column:
+    """The original value of the named cell, for columns of ``data_type`` in ``present``."""
+    expr = F.lit(None)
+    for c in [c for c in _columns_of(data_type) if c in present]:
+        expr = F.when(column_name == c, F.col(c)).otherwise(expr)
     return expr
 
 
@@ -123,16 +130,16 @@ def audit_changes(table: DataFrame, accepted: DataFrame) -> DataFrame:
     ``old_value``/``new_value`` are the typed values as text (integers as
     digits, doubles shortest round-trip with a fractional digit), null when null.
     """
-    originals = distinct_records(table).select(
-        F.col("entry_id").alias("_eid"), *EDITABLE_COLUMNS.keys())
+    present = [c for c in EDITABLE_COLUMNS if c in table.columns]
+    originals = distinct_records(table).select(F.col("entry_id").alias("_eid"), *present)
     with_orig = accepted.join(originals, F.col("entry_id") == F.col("_eid"), "left")
     name = F.col("column_name")
     with_orig = with_orig.select(
         "edit_id", "batch_id", "entry_id", "column_name", "edited_by", "edited_at",
         "_long", "_dbl", "_str",
-        _original_cell(name, "bigint").alias("_o_long"),
-        _original_cell(name, "double").alias("_o_dbl"),
-        _original_cell(name, "string").alias("_o_str"))
+        _original_cell(name, "bigint", present).cast("bigint").alias("_o_long"),
+        _original_cell(name, "double", present).cast("double").alias("_o_dbl"),
+        _original_cell(name, "string", present).cast("string").alias("_o_str"))
     cell = Window.partitionBy("entry_id", "column_name").orderBy("batch_id")
     prev = F.lag(F.struct("_long", "_dbl", "_str")).over(cell)
     staged = with_orig.withColumn("_prev", prev)
@@ -158,6 +165,32 @@ def audit_changes(table: DataFrame, accepted: DataFrame) -> DataFrame:
         as_text("_p").alias("old_value"), as_text("").alias("new_value"))
 
 
+def diff_cells(old: DataFrame, new: DataFrame, key: str = "Row_ID",
+               columns: Sequence[str] | None = None,
+               include_row_changes: bool = False) -> DataFrame:
+    """Cell-level differences between two snapshots of a table keyed by ``key``.
+
+    One row ``(row_id, column_name, old_value, new_value)`` per compared cell
+    whose values differ null-safely (typed comparison; values as text).  By
+    default only rows present in both snapshots are compared; with
+    ``include_row_changes`` added and removed rows produce a row per non-null
+    cell, with the missing side null.
+    """
+    compared = [c for c in (columns or old.columns) if c != key]
+    left = old.select(F.col(key).alias("_k"), *[F.col(c).alias(f"o_{c}") for c in compared])
+    right = new.select(F.col(key).alias("_k2"), *[F.col(c).alias(f"n_{c}") for c in compared])
+    how = "full" if include_row_changes else "inner"
+    pairs = left.join(right, F.col("_k") == F.col("_k2"), how)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 _text_of(c, old, "o_").alias("old_value"),
+                 _text_of(c, old, "n_").alias("new_value"),
+                 (~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))).alias("differs"))
+        for c in compared])
+    out = pairs.select(F.coalesce("_k", "_k2").alias("row_id"), F.inline(cells))
+    return out.where("differs").drop("differs")
+
+
 # Columns compared between successive deliveries of one shift record.
 COMPARED_COLUMNS = ("Date", "Product_ID", "Product_Name", "Bag_Size_g", "Supervisor_ID",
                     "Machine_Operator_ID", PLANNED, ACTUAL, RAW, WASTE, RUN, DOWNTIME,
@@ -165,10 +198,6 @@ COMPARED_COLUMNS = ("Date", "Product_ID", "Product_Name", "Bag_Size_g", "Supervi
 RECORD_KEY = ("plant_id", "Line_ID", "prod_day", "Shift")
 
 
-def _text_of(c: str, table: DataFrame, prefix: str = "") -> Column:
-    dtype = table.schema[c].dataType.simpleString()
-    kind = {"bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp_ntz"}.get(dtype, "string")
-    return typed_text(F.col(prefix + c), kind)
 
 
 def correction_diffs(table: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:

@@ -81,6 +81,11 @@ def filtered_rows(df: DataFrame, sel: Selection, drop: Sequence[str] = ("entry_i
     return apply_selection(df, sel).drop(*drop)
 
 
+def filtered_count(df: DataFrame, sel: Selection) -> DataFrame:
+    """One row: how many rows match ``sel`` (a dashboard shows nothing when it is 0)."""
+    return apply_selection(df, sel).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def default_window_days(df: DataFrame, by: Sequence[str] = ("plant_id",), days: int = 7) -> DataFrame:
     """Per group, the days with data in ``[max(first day, last day - (days-1)), last day]``.
 

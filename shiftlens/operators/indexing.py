@@ -31,20 +31,20 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "ro
     order.  With ``total_name``, the total row count is added as well.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
     pinned = ordered.checkpoint(eager=True)
-    with_part = pinned.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-    counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    with_part = pinned.withColumn("_ix_part", F.shiftright("_ix_mid", _LOCAL_BITS))
+    counts = with_part.groupBy("_ix_part").agg(F.count(F.lit(1)).alias("_ix_n"))
+    before = Window.orderBy("_ix_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+        "_ix_part",
+        F.coalesce(F.sum("_ix_n").over(before), F.lit(0)).alias("_ix_offset"),
+        F.sum("_ix_n").over(Window.partitionBy()).alias("_ix_total"),
     )
     # One row per sort range: bounded by the shuffle partition count.
-    joined = with_part.join(F.broadcast(offsets), "_part")
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    out = joined.withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("bigint"))
+    joined = with_part.join(F.broadcast(offsets), "_ix_part")
+    local = F.col("_ix_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    out = joined.withColumn(name, (F.col("_ix_offset") + local + F.lit(start)).cast("bigint"))
     if total_name:
-        out = out.withColumn(total_name, F.col("_total").cast("bigint"))
-    return out.drop("_mid", "_part", "_offset", "_total")
+        out = out.withColumn(total_name, F.col("_ix_total").cast("bigint"))
+    return out.drop("_ix_mid", "_ix_part", "_ix_offset", "_ix_total")

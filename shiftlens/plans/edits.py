@@ -8,12 +8,12 @@ to the previous one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.operators import edits
 from shiftlens.session import job_folder
+from shiftlens.sources import audit_store
 from shiftlens.sources.tables import read_table, shift_output
 
 
@@ -34,7 +34,7 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
 
     accepted = edits.typed_edits(classified)
     audit_path = f"{store_dir}/audit_log"
-    append_audit(spark, edits.audit_changes(table, accepted), audit_path)
+    audit_store.append_audit(spark, edits.audit_changes(table, accepted), audit_path)
 
     last_batch = classified.agg(F.max("batch_id")).first()[0]
     snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
@@ -43,20 +43,6 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
             "snapshot": snapshot_path}
 
 
-def append_audit(spark: SparkSession, records: DataFrame, audit_path: str) -> None:
-    """Append audit records, skipping batches the log already holds.
-
-    Every batch's records are appended exactly once: a rerun over batches
-    that were logged before finds them in the log and adds nothing.
-    """
-    try:
-        logged = spark.read.parquet(audit_path).select("batch_id").distinct()
-        records = records.join(logged, "batch_id", "left_anti")
-    except AnalysisException:
-        pass
-    records.write.mode("append").parquet(audit_path)
-
-
 def _run(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return run_edit_batches(spark, shift_output(spark, tables_dir),
                             read_table(spark, tables_dir, "cell_edits"), job_folder(spark, "edits"))
