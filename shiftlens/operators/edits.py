@@ -131,7 +131,12 @@ def audit_changes(table: DataFrame, accepted: DataFrame) -> DataFrame:
     digits, doubles shortest round-trip with a fractional digit), null when null.
     """
     present = [c for c in EDITABLE_COLUMNS if c in table.columns]
-    originals = distinct_records(table).select(F.col("entry_id").alias("_eid"), *present)
+    # Only the edited records are needed: semi-join on their ids before de-duplicating.
+    edited_ids = accepted.select("entry_id").distinct()
+    originals = (table.select("entry_id", *present)
+                 .join(edited_ids, "entry_id", "left_semi")
+                 .dropDuplicates(["entry_id"])
+                 .withColumnRenamed("entry_id", "_eid"))
     with_orig = accepted.join(originals, F.col("entry_id") == F.col("_eid"), "left")
     name = F.col("column_name")
     with_orig = with_orig.select(

@@ -7,8 +7,9 @@ ranges, even when one key holds a third of the rows), each row takes its
 position inside its range from ``monotonically_increasing_id``, and a tiny
 table of per-range row counts gives each range its starting offset.  The
 sorted frame is checkpointed to the shared checkpoint folder first, so the
-counts and the positions come from the same materialised partitions, and a
-lost executor re-reads the checkpoint instead of re-sorting.
+counts and the positions come from the same materialised rows, and a lost
+executor re-reads that table instead of re-sorting.  Counting reads only the
+id column of the written table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.session import checkpoint_root
+from shiftlens.session import job_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | position
 
@@ -30,9 +31,13 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "ro
     Rows that tie on ``order`` take consecutive numbers in an unspecified
     order.  With ``total_name``, the total row count is added as well.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     ordered = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
-    pinned = ordered.checkpoint(eager=True)
+    # Materialise the numbered sort once, so the per-range counts and the
+    # positions come from the same rows (and a lost task re-reads this table).
+    pinned_path = job_folder(spark, "row_index")
+    ordered.write.parquet(pinned_path)
+    pinned = spark.read.parquet(pinned_path)
     with_part = pinned.withColumn("_ix_part", F.shiftright("_ix_mid", _LOCAL_BITS))
     counts = with_part.groupBy("_ix_part").agg(F.count(F.lit(1)).alias("_ix_n"))
     before = Window.orderBy("_ix_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,10 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if ctx_dir:
         # SparkContext appends a random sub-folder; use its parent as the root.
         return ctx_dir.rstrip("/").rsplit("/", 1)[0]
+    # Unset (a local run): register a fresh folder on the SparkContext, whose
+    # checkpoint folder later calls pick up through getCheckpointDir().
     local_dir = tempfile.mkdtemp(prefix="shiftlens-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
-    return local_dir
+    return checkpoint_root(spark)
 
 
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:

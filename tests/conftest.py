@@ -28,9 +28,7 @@ def spark():
         extra_conf={"spark.driver.memory": "8g"},
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shiftlens-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shiftlens-test-ckpt-"))
     yield session
     session.stop()
 
