@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import (
@@ -60,16 +60,19 @@ def classify_edits(edits: DataFrame, table: DataFrame) -> DataFrame:
     """Every edit with ``cause``: null when accepted, else the first failed rule among
     unknown_column, locked, unknown_row, bad_value, conflict."""
     known = table.select(F.col("entry_id").alias("_known_id")).distinct()
-    joined = edits.join(known, F.col("entry_id") == F.col("_known_id"), "left")
-    same_cell = Window.partitionBy("batch_id", "entry_id", "column_name")
-    conflict = F.count(F.lit(1)).over(same_cell) > 1
+    cell = ["batch_id", "entry_id", "column_name"]
+    # Edits per cell and batch, counted with a (map-side combined) aggregation.
+    per_cell = edits.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cell_edits"))
+    joined = (edits.join(per_cell, cell, "left")
+              .join(known, F.col("entry_id") == F.col("_known_id"), "left"))
+    conflict = F.col("_cell_edits") > 1
     cause = (F.when(~F.col("column_name").isin(*SHIFT_OUTPUT_COLUMNS), F.lit("unknown_column"))
              .when(F.col("column_name").isin(*LOCKED_COLUMNS), F.lit("locked"))
              .when(F.col("_known_id").isNull(), F.lit("unknown_row"))
              .when(F.col("new_value").isNotNull()
                    & ~_form_ok(F.col("column_name"), F.col("new_value")), F.lit("bad_value"))
              .when(conflict, F.lit("conflict")))
-    return joined.withColumn("cause", cause).drop("_known_id")
+    return joined.withColumn("cause", cause).drop("_known_id", "_cell_edits")
 
 
 def rejected_edits(classified: DataFrame) -> DataFrame:
@@ -145,9 +148,17 @@ def audit_changes(table: DataFrame, accepted: DataFrame) -> DataFrame:
         _original_cell(name, "bigint", present).cast("bigint").alias("_o_long"),
         _original_cell(name, "double", present).cast("double").alias("_o_dbl"),
         _original_cell(name, "string", present).cast("string").alias("_o_str"))
-    cell = Window.partitionBy("entry_id", "column_name").orderBy("batch_id")
-    prev = F.lag(F.struct("_long", "_dbl", "_str")).over(cell)
-    staged = with_orig.withColumn("_prev", prev)
+    # The previous accepted edit of the same cell: number the edits in
+    # (cell, batch) order and join each to the number before it -- an
+    # equi-join on a unique index rather than a window over one hot cell.
+    indexed = with_row_index(with_orig, ["entry_id", "column_name", "batch_id"], "_i")
+    earlier = indexed.select(
+        (F.col("_i") + 1).alias("_next_i"), F.col("entry_id").alias("_prev_eid"),
+        F.col("column_name").alias("_prev_col"),
+        F.struct("_long", "_dbl", "_str").alias("_prev"))
+    staged = indexed.join(
+        earlier, (F.col("_i") == F.col("_next_i")) & (F.col("entry_id") == F.col("_prev_eid"))
+        & (F.col("column_name") == F.col("_prev_col")), "left")
 
     def old(field: str) -> Column:
         return F.when(F.col("_prev").isNotNull(), F.col(f"_prev.{field}")).otherwise(F.col(f"_o{field}"))

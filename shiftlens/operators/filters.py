@@ -53,7 +53,12 @@ def date_range_predicate(start: dt.date | None, end: dt.date | None,
 
 
 def value_list_predicate(column: str, values: Sequence[str | None] | None) -> Column:
-    """Exact-text membership; a ``None`` element also admits nulls."""
+    """Exact-text membership; a ``None`` element also admits nulls.
+
+    Meant for ``where``: a null value outside the list yields null, which drops
+    the row just as false does, and keeps the predicate an IN/IS NULL that the
+    Parquet scan can push down.
+    """
     if values is None:
         return F.lit(True)
     c = F.col(column)
@@ -61,7 +66,7 @@ def value_list_predicate(column: str, values: Sequence[str | None] | None) -> Co
     cond = c.isin(present) if present else F.lit(False)
     if any(v is None for v in values):
         cond = c.isNull() | cond
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def selection_predicate(sel: Selection) -> Column:

@@ -32,7 +32,11 @@ def with_row_index(df: DataFrame, order: Sequence[str | Column], name: str = "ro
     order.  With ``total_name``, the total row count is added as well.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
+    # The input position breaks ties, so even a run of identical keys (many
+    # copies of one row) is split across sort ranges.
+    tie = F.monotonically_increasing_id()
+    ordered = (df.withColumn("_ix_tie", tie).orderBy(*order, "_ix_tie").drop("_ix_tie")
+               .withColumn("_ix_mid", F.monotonically_increasing_id()))
     # Materialise the numbered sort once, so the per-range counts and the
     # positions come from the same rows (and a lost task re-reads this table).
     pinned_path = job_folder(spark, "row_index")
