@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftlens.schema import AUDIT_SCHEMA
+from shiftlens.sources.csv_export import READ_NULL_MARKER
 
 AUDIT_COLUMNS = tuple(f.name for f in AUDIT_SCHEMA.fields)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
@@ -24,7 +25,8 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
     if fmt == "csv":
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in (schema or AUDIT_SCHEMA)])
-        return spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+        return (spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER)
+                .schema(text_schema).csv(path))
     return spark.read.parquet(path)
 
 

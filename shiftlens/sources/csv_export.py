@@ -48,14 +48,21 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ("entry_id",)
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark writes null as an empty field and the empty string as "".  Reading with
+# a null marker that never occurs as a whole field keeps the two apart: an
+# empty unquoted field is still null, and "" stays the empty string.
+READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with the original column types."""
+    """Read an export back with the original column types, nulls and empty strings."""
     as_strings = T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(
             f.dataType, (T.TimestampNTZType, T.TimestampType)) else f.dataType)
         for f in schema.fields
     ])
     raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("nullValue", READ_NULL_MARKER)
            .option("mode", "FAILFAST").schema(as_strings).csv(path))
     return raw.select(*[
         F.col(f.name).cast(f.dataType).alias(f.name) if isinstance(
