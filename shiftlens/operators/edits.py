@@ -59,7 +59,11 @@ def _form_ok(column_name: Column, value: Column) -> Column:
 def classify_edits(edits: DataFrame, table: DataFrame) -> DataFrame:
     """Every edit with ``cause``: null when accepted, else the first failed rule among
     unknown_column, locked, unknown_row, bad_value, conflict."""
-    known = table.select(F.col("entry_id").alias("_known_id")).distinct()
+    # Existence of the edited records only: semi-join the table's ids with the
+    # (much smaller) set of edited ids before de-duplicating.
+    edited = edits.select("entry_id").distinct()
+    known = (table.select("entry_id").join(edited, "entry_id", "left_semi").distinct()
+             .withColumnRenamed("entry_id", "_known_id"))
     cell = ["batch_id", "entry_id", "column_name"]
     # Edits per cell and batch, counted with a (map-side combined) aggregation.
     per_cell = edits.groupBy(*cell).agg(F.count(F.lit(1)).alias("_cell_edits"))
