@@ -67,12 +67,19 @@ SELECT * FROM c
 """
 
 
-def form_key(text: pd.Series) -> pd.Series:
-    """Unicode NFC, trimmed of white space at both ends, lower-cased."""
-    return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def form_key_udf():
+    """Arrow-batched UDF: Unicode NFC, trimmed of white space at both ends, lower-cased.
 
+    The function is built inside this call so it is shipped to the Python
+    workers by value (standard library and pandas only) and the workers need
+    not import this package.
+    """
+    normalize = unicodedata.normalize
+
+    def form_key(text: pd.Series) -> pd.Series:
+        return text.map(lambda s: None if s is None else normalize("NFC", s).strip().lower())
 
-_form_key_udf = F.pandas_udf(form_key, T.StringType())
+    return F.pandas_udf(form_key, T.StringType())
 
 
 def catalog_mismatches(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -88,7 +95,8 @@ def catalog_mismatches(rows: DataFrame, catalog: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("plant_id").alias("plants")))
     joined = pairs.join(F.broadcast(names), "Product_ID").where(
         F.col("Product_Name") != F.col("catalog_name"))
-    form_only = _form_key_udf(F.col("Product_Name")) == _form_key_udf(F.col("catalog_name"))
+    form_key = form_key_udf()
+    form_only = form_key(F.col("Product_Name")) == form_key(F.col("catalog_name"))
     return joined.select("Product_ID", "Product_Name", "catalog_name", "rows", "plants",
                          form_only.alias("form_only"))
 
