@@ -187,6 +187,10 @@ FROM (SELECT * FROM shift_output ORDER BY entry_id LIMIT 5)
 """
 
 
+# The export read back equals the table without its internal id.
+EXPORT_CSV_SQL = "SELECT * EXCLUDE (entry_id) FROM shift_output"
+
+
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the whole table as one UTF-8 CSV ordered by entry_id; return the file read back."""
     rows = shift_output(spark, tables_dir)
