@@ -5,9 +5,9 @@ An edit targets one cell ``(entry_id, column_name)`` with a new value as text
 batch by batch in ``batch_id`` order; within a batch the accepted edits touch
 distinct cells, so the final value of a cell is its accepted edit with the
 greatest ``batch_id``.  The value a batch replaces is the previous accepted
-edit of the same cell, or the original value, so audit records come from a
-``lag`` over each cell's (few) accepted edits rather than from replaying the
-table once per batch.
+edit of the same cell, or the original value, so each audit record pairs an
+accepted edit with its predecessor (an equi-join on a dense index in
+(cell, batch) order) instead of replaying the table once per batch.
 """
 
 from __future__ import annotations
@@ -17,9 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.functions.columns import (
-    DECIMAL_PATTERN, INTEGER_PATTERN, parse_number_text, typed_text,
-)
+from shiftlens.functions.columns import parse_number_text, typed_text
 from shiftlens.operators.indexing import with_row_index
 from shiftlens.schema import (
     ACTUAL, DOWNTIME, EDITABLE_COLUMNS, LOCKED_COLUMNS, PLANNED, RAW, RUN, SHIFT_OUTPUT_COLUMNS, WASTE,
@@ -46,13 +44,12 @@ def _columns_of(data_type: str) -> list[str]:
 
 
 def _form_ok(column_name: Column, value: Column) -> Column:
-    """True when ``value`` reads as the type of the named editable column."""
-    ints = _columns_of("bigint")
-    dbls = _columns_of("double")
-    return (F.when(column_name.isin(ints), value.rlike(INTEGER_PATTERN)
-                   & parse_number_text(value, "bigint").isNotNull())
-            .when(column_name.isin(dbls), value.rlike(DECIMAL_PATTERN)
-                  & parse_number_text(value, "double").isNotNull())
+    """True when ``value`` reads as the type of the named editable column
+    (plain number text that fits the type; any text for text columns)."""
+    return (F.when(column_name.isin(_columns_of("bigint")),
+                   parse_number_text(value, "bigint").isNotNull())
+            .when(column_name.isin(_columns_of("double")),
+                  parse_number_text(value, "double").isNotNull())
             .otherwise(F.lit(True)))
 
 
@@ -218,8 +215,6 @@ COMPARED_COLUMNS = ("Date", "Product_ID", "Product_Name", "Bag_Size_g", "Supervi
 RECORD_KEY = ("plant_id", "Line_ID", "prod_day", "Shift")
 
 
-
-
 def correction_diffs(table: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
     """Cell differences between consecutive versions of each shift record.
 
@@ -252,7 +247,6 @@ def correction_diffs(table: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS
 
 # ---- Reference SQL (DuckDB) -------------------------------------------------
 
-_EDITABLE_SQL = ", ".join(f"'{c}'" for c in EDITABLE_COLUMNS)
 _LOCKED_SQL = ", ".join(f"'{c}'" for c in LOCKED_COLUMNS)
 _ALL_SQL = ", ".join(f"'{c}'" for c in SHIFT_OUTPUT_COLUMNS)
 _INT_SQL = ", ".join(f"'{c}'" for c in _columns_of("bigint"))
