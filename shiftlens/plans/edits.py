@@ -62,10 +62,23 @@ def apply_edit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "old_value", "new_value")
 
 
+def write_snapshot(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
+                   store_dir: str) -> str:
+    """Validate ``cell_edits`` and write the edited table as a new version next to the
+    previous one; returns its path.  (``run_edit_batches`` also writes the audit
+    records and rejected edits.)"""
+    classified = edits.classify_edits(cell_edits, table)
+    last_batch = cell_edits.agg(F.max("batch_id")).first()[0]
+    snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
+    edits.apply_edits(table, edits.typed_edits(classified)).write.mode("overwrite").parquet(snapshot_path)
+    return snapshot_path
+
+
 def edited_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The production table after all edit batches, written as a new version and read back."""
-    paths = _run(spark, tables_dir)
-    return spark.read.parquet(paths["snapshot"])
+    path = write_snapshot(spark, shift_output(spark, tables_dir),
+                          read_table(spark, tables_dir, "cell_edits"), job_folder(spark, "edits"))
+    return spark.read.parquet(path)
 
 
 def correction_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
