@@ -120,6 +120,26 @@ def apply_edits(table: DataFrame, accepted: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+def apply_row_changes(table: DataFrame, inserted: DataFrame | None = None,
+                      deleted_ids: DataFrame | None = None, key: str = "entry_id") -> DataFrame:
+    """Remove deleted records and add inserted ones, which take ids above the current maximum.
+
+    ``inserted`` carries the table's columns except ``key``; its rows get dense
+    new ids in their given order of the remaining columns.  ``deleted_ids``
+    holds the ``key`` values to remove (an anti-join, so any number of them).
+    """
+    out = table
+    if deleted_ids is not None:
+        out = out.join(deleted_ids.select(key).distinct(), key, "left_anti")
+    if inserted is not None:
+        top = table.agg(F.max(key)).first()[0]
+        start = 0 if top is None else top + 1
+        others = [c for c in table.columns if c != key]
+        numbered = with_row_index(inserted.select(*others), others, key, start=start)
+        out = out.unionByName(numbered.select(*table.columns))
+    return out
+
+
 def _original_cell(column_name: Column, data_type: str, present: Sequence[str]) -> Column:
     """The original value of the named cell, for columns of ``data_type`` in ``present``."""
     expr = F.lit(None)

@@ -167,3 +167,36 @@ def test_prompt_intents(spark):
          ("Good morning",), (None,)], "content string")
     got = [r.intent for r in prompts.select(classify_intent("content").alias("intent")).collect()]
     assert got == ["capabilities", "data", "data", "casual", "casual"]
+
+
+def test_added_and_removed_rows(spark, rows):
+    table = rows.withColumnRenamed("Row_ID", "entry_id")
+    # A made-up new shift record and the removal of record 4.
+    added = table.where("entry_id = 0").drop("entry_id").withColumn("Shift", F.lit("Night"))
+    removed = spark.createDataFrame([(4,)], "entry_id long")
+    after = edits.apply_row_changes(table, added, removed)
+    ids = sorted(r.entry_id for r in after.collect())
+    assert ids == [0, 1, 2, 3, 5, 6]
+    assert after.where("entry_id = 6").first().Shift == "Night"
+    changes = edits.diff_cells(table, after, key="entry_id", include_row_changes=True)
+    touched = {r.row_id for r in changes.collect()}
+    assert touched == {4, 6}
+
+
+def test_audit_store_appends_each_batch_once(spark):
+    from shiftlens.sources import audit_store
+
+    folder = tempfile.mkdtemp(prefix="audit-")
+    # Made-up audit records for two batches.
+    records = spark.createDataFrame(
+        [(1, "admin", dt.datetime(2025, 11, 20, 9, 0, 0), 0, "Bag_Size_g", "150", "170"),
+         (2, "planner", dt.datetime(2025, 11, 21, 10, 30, 0), 3, "Downtime_Reason", "Jam", None)],
+        "batch_id long, user string, timestamp timestamp_ntz, row_id long, column_name string, "
+        "old_value string, new_value string")
+    for fmt in ("csv", "parquet"):
+        path = os.path.join(folder, fmt)
+        assert audit_store.load_audit(spark, path, fmt).count() == 0
+        audit_store.append_audit(spark, records, path, fmt)
+        audit_store.append_audit(spark, records, path, fmt)
+        back = sorted(tuple(r) for r in audit_store.load_audit(spark, path, fmt).collect())
+        assert back == sorted(tuple(r)[1:] for r in records.collect())
