@@ -41,7 +41,7 @@ def production_rows(draw, max_rows=12):
             draw(st.sampled_from(["Morning", "Night", "morning", None])), "P01", draw(text),
             draw(amount), draw(text), draw(text), draw(amount), draw(amount), draw(kilos),
             draw(kilos), draw(amount), draw(amount), draw(text), draw(text),
-            draw(moment) or dt.datetime(2025, 1, 1, 12, 0, 0, 123456),
+            dt.datetime(2025, 1, 1, 12, 0, 0, 123456) + dt.timedelta(seconds=i),
         ))
     return rows
 
@@ -58,6 +58,8 @@ def test_export_then_read_round_trips(spark, rows):
     back = csv_export.read_export(spark, path, schema)
     want = [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
     assert normalized([tuple(r) for r in back.collect()]) == normalized(want)
+    # Lines follow entry_id order: the single file is read back in file order.
+    assert [r.loaded_at for r in back.collect()] == [w[-1] for w in want]
 
 
 @SETTINGS

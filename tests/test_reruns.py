@@ -58,3 +58,17 @@ def test_record_checks_split_clean_and_quarantined(spark):
     clean = spark.read.parquet(paths["clean"]).count()
     held = spark.read.parquet(paths["quarantine"]).count()
     assert clean + held == rows.select("entry_id").distinct().count()
+
+
+def test_export_keeps_entry_id_order_across_partitions(spark):
+    from conftest import _norm
+    from shiftlens.sources import csv_export
+
+    rows = shift_output(spark, data_dir(FOLDER)).repartition(8)
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
+    csv_export.export_csv(rows, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    schema = rows.drop("entry_id").schema
+    got = [tuple(_norm(v) for v in r) for r in csv_export.read_export(spark, path, schema).collect()]
+    want = [tuple(_norm(v) for v in r) for r in rows.orderBy("entry_id").drop("entry_id").collect()]
+    assert got == want
