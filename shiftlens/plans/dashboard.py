@@ -125,12 +125,12 @@ def run_dashboard(spark: SparkSession, rows: DataFrame, out_dir: str) -> dict[st
     one scan of the source and a lost executor recomputes from the written table.
     """
     window_path = f"{out_dir}/window_rows"
-    filters.in_default_window(rows).write.mode("overwrite").parquet(window_path)
+    filters.in_default_window(rows).write.parquet(window_path)
     windowed = spark.read.parquet(window_path)
     paths = {"window_rows": window_path}
     for name, frame in dashboard_outputs(windowed).items():
         path = f"{out_dir}/{name}"
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.parquet(path)
         paths[name] = path
     return paths
 

@@ -8,6 +8,9 @@ to the previous one.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +20,41 @@ from shiftlens.sources import audit_store
 from shiftlens.sources.tables import read_table, shift_output
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def _write_snapshot_version(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
+    """Write a snapshot version unless that version was written before.
+
+    A version is named after the last batch it includes and its content is
+    fully determined by the table and the edits, so an existing version is
+    kept as it is; nothing is overwritten.
+    """
+    if not _exists(spark, path):
+        snapshot.write.parquet(path)
+
+
 def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
                      store_dir: str) -> dict[str, str]:
     """Validate and apply ``cell_edits`` to ``table``; write rejects, audit and snapshot.
 
-    The snapshot version is named after the last batch applied, so a rerun of
-    the same batches rewrites the same version instead of adding one.
+    Nothing in ``store_dir`` is overwritten: each run keeps its classified and
+    rejected edits in its own folder, the audit log only gains batches it does
+    not hold yet, and the snapshot version (named after the last batch
+    applied) is written once.
     """
-    classified = edits.classify_edits(cell_edits, table)
-    classified_path = f"{store_dir}/classified_edits"
-    classified.write.mode("overwrite").parquet(classified_path)
+    run_dir = f"{store_dir}/runs/{uuid.uuid4().hex[:12]}"
+    classified_path = f"{run_dir}/classified_edits"
+    edits.classify_edits(cell_edits, table).write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
 
-    rejected_path = f"{store_dir}/rejected_edits"
-    edits.rejected_edits(classified).write.mode("overwrite").parquet(rejected_path)
+    rejected_path = f"{run_dir}/rejected_edits"
+    edits.rejected_edits(classified).write.parquet(rejected_path)
 
     accepted = edits.typed_edits(classified)
     audit_path = f"{store_dir}/audit_log"
@@ -38,7 +62,7 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
 
     last_batch = classified.agg(F.max("batch_id")).first()[0]
     snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
-    edits.apply_edits(table, accepted).write.mode("overwrite").parquet(snapshot_path)
+    _write_snapshot_version(spark, edits.apply_edits(table, accepted), snapshot_path)
     return {"classified": classified_path, "rejected": rejected_path, "audit": audit_path,
             "snapshot": snapshot_path}
 
@@ -70,7 +94,8 @@ def write_snapshot(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
     classified = edits.classify_edits(cell_edits, table)
     last_batch = cell_edits.agg(F.max("batch_id")).first()[0]
     snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
-    edits.apply_edits(table, edits.typed_edits(classified)).write.mode("overwrite").parquet(snapshot_path)
+    _write_snapshot_version(spark, edits.apply_edits(table, edits.typed_edits(classified)),
+                            snapshot_path)
     return snapshot_path
 
 

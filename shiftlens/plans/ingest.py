@@ -19,13 +19,13 @@ TYPED_COLUMNS = ("Row_ID", "file_name", "line_no", *uploads.KNOWN_COLUMNS)
 
 def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     parsed_path = f"{out_dir}/parsed_lines"
-    uploads.parse_data_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    uploads.parse_data_lines(lines).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     quarantine_path = f"{out_dir}/quarantine"
-    uploads.quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    uploads.quarantined_lines(parsed).write.parquet(quarantine_path)
     typed = with_row_index(uploads.good_records(parsed), ["file_name", "line_no"], "Row_ID")
     typed_path = f"{out_dir}/production"
-    typed.select(*TYPED_COLUMNS).write.mode("overwrite").parquet(typed_path)
+    typed.select(*TYPED_COLUMNS).write.parquet(typed_path)
     return {"parsed": parsed_path, "quarantine": quarantine_path, "production": typed_path}
 
 

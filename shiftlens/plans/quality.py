@@ -17,11 +17,11 @@ def run_record_checks(spark: SparkSession, rows: DataFrame, catalog: DataFrame,
                       out_dir: str) -> dict[str, str]:
     """Write passing records to a clean table and failing ones, with their checks, to quarantine."""
     checked_path = f"{out_dir}/checked"
-    quality.record_checks(rows, catalog).write.mode("overwrite").parquet(checked_path)
+    quality.record_checks(rows, catalog).write.parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    checked.where(F.size("checks") == 0).drop("checks").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.size("checks") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.size("checks") == 0).drop("checks").write.parquet(clean_path)
+    checked.where(F.size("checks") > 0).write.parquet(quarantine_path)
     return {"checked": checked_path, "clean": clean_path, "quarantine": quarantine_path}
 
 

@@ -100,10 +100,10 @@ def run_plant_report(spark: SparkSession, rows: DataFrame, out_dir: str,
     """
     slim_path = f"{out_dir}/report_input"
     report.with_period(rows.select(*REPORT_INPUT_COLUMNS), period) \
-        .write.mode("overwrite").parquet(slim_path)
+        .write.parquet(slim_path)
     slim = spark.read.parquet(slim_path)
     out_path = f"{out_dir}/plant_report"
-    report.report_sections(slim).write.mode("overwrite").partitionBy("plant_id").parquet(out_path)
+    report.report_sections(slim).write.partitionBy("plant_id").parquet(out_path)
     return out_path
 
 
