@@ -3,9 +3,10 @@
 A selection compiles to one ``Column`` predicate, so Catalyst pushes the date
 bounds (compared against the bare ``Date`` column) and IN-lists into the
 Parquet scan.  The default window (the last seven days of each plant's data)
-is found on a per-plant daily rollup and applied with a semi-join on
-``(plant, day)``, which spreads evenly across tasks even when one plant holds
-most of the rows.
+is found on the distinct (plant, day) pairs; the earliest window start of any
+plant becomes a literal ``Date`` bound pushed into the scan, and the windows
+are applied with a join on ``(plant, day)``, which spreads evenly across tasks
+even when one plant holds most of the rows.
 """
 
 from __future__ import annotations
@@ -108,10 +109,22 @@ def default_window_days(df: DataFrame, by: Sequence[str] = ("plant_id",), days:
         .select(*by, "day", "window_start", "window_end")
 
 
+def earliest_window_start(window_days: DataFrame) -> dt.date | None:
+    """The earliest window start over all groups (one scalar)."""
+    return window_days.agg(F.min("window_start")).first()[0]
+
+
 def in_default_window(df: DataFrame, by: Sequence[str] = ("plant_id",), days: int = 7) -> DataFrame:
-    """Detail rows inside their group's default window, tagged with the window bounds."""
+    """Detail rows inside their group's default window, tagged with the window bounds.
+
+    The windows are found from (group, day) pairs alone; then a literal lower
+    bound on ``Date`` (the earliest window start of any group) is pushed into
+    the scan, so only the recent row groups are read before the join.
+    """
     window_days = default_window_days(df, by, days)
-    return df.withColumn("day", day_of("Date")).join(window_days, [*by, "day"], "inner")
+    lower = earliest_window_start(window_days)
+    recent = df if lower is None else df.where(F.col("Date") >= _ts_literal(lower))
+    return recent.withColumn("day", day_of("Date")).join(window_days, [*by, "day"], "inner")
 
 
 DASHBOARD_MEASURES = ("actual", "planned", "raw", "waste", "downtime", "run")
@@ -126,11 +139,14 @@ def filter_options(df: DataFrame, by: Sequence[str] = ("plant_id",),
     """
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
                       for d in dimensions])
+    window_days = default_window_days(df, by, days).select(*by, "day", "window_start")
+    lower = earliest_window_start(window_days)
+    if lower is not None:
+        df = df.where(F.col("Date") >= _ts_literal(lower))
     per_day = (df.where(F.col("Date").isNotNull())
                .select(*by, day_of("Date").alias("day"), F.inline(pairs))
                .distinct())
-    window_days = default_window_days(df, by, days).select(*by, "day")
-    return per_day.join(window_days, [*by, "day"], "left_semi") \
+    return per_day.join(window_days.select(*by, "day"), [*by, "day"], "left_semi") \
         .select(*by, "dimension", "value").distinct()
 
 
