@@ -79,6 +79,23 @@ def week_end(day: str | Column) -> Column:
     return F.next_day(F.date_sub(col(day), 1), "Sun")
 
 
+def day_start_literal(day) -> Column:
+    """A folded TIMESTAMP_NTZ literal for midnight of ``day`` (a ``datetime.date``).
+
+    Compared with a bare timestamp column it reaches the Parquet scan as a
+    pushed filter.
+    """
+    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
+
+
+def with_group_key(df, by):
+    """``(df, keys)``: with no grouping keys, group by a constant column ``_all`` so
+    joins between per-group results keep an equi-key."""
+    if by:
+        return df, list(by)
+    return df.withColumn("_all", F.lit(0)), ["_all"]
+
+
 def month_start(day: str | Column) -> Column:
     return F.trunc(col(day), "month")
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.functions.columns import day_of
+from shiftlens.functions.columns import day_of, day_start_literal
 from shiftlens.schema import FILTER_DIMENSIONS
 
 
@@ -39,18 +39,13 @@ class Selection:
     reasons: tuple[str | None, ...] | None = None
 
 
-def _ts_literal(day: dt.date) -> Column:
-    # A folded TIMESTAMP_NTZ literal keeps the comparison on the bare column.
-    return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
-
-
 def date_range_predicate(start: dt.date | None, end: dt.date | None,
                          column: str = "Date") -> Column:
     """``start <= Date < end + 1 day``, so the last day is whole; no filter unless both set."""
     if start is None or end is None:
         return F.lit(True)
     c = F.col(column)
-    return c.isNotNull() & (c >= _ts_literal(start)) & (c < _ts_literal(end + dt.timedelta(days=1)))
+    return c.isNotNull() & (c >= day_start_literal(start)) & (c < day_start_literal(end + dt.timedelta(days=1)))
 
 
 def value_list_predicate(column: str, values: Sequence[str | None] | None) -> Column:
@@ -123,7 +118,7 @@ def in_default_window(df: DataFrame, by: Sequence[str] = ("plant_id",), days: in
     """
     window_days = default_window_days(df, by, days)
     lower = earliest_window_start(window_days)
-    recent = df if lower is None else df.where(F.col("Date") >= _ts_literal(lower))
+    recent = df if lower is None else df.where(F.col("Date") >= day_start_literal(lower))
     return recent.withColumn("day", day_of("Date")).join(window_days, [*by, "day"], "inner")
 
 
@@ -142,7 +137,7 @@ def filter_options(df: DataFrame, by: Sequence[str] = ("plant_id",),
     window_days = default_window_days(df, by, days).select(*by, "day", "window_start")
     lower = earliest_window_start(window_days)
     if lower is not None:
-        df = df.where(F.col("Date") >= _ts_literal(lower))
+        df = df.where(F.col("Date") >= day_start_literal(lower))
     per_day = (df.where(F.col("Date").isNotNull())
                .select(*by, day_of("Date").alias("day"), F.inline(pairs))
                .distinct())
