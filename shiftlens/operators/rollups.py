@@ -101,13 +101,17 @@ FROM t
 """
 
 
+def shift_metrics_from(shifts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Efficiency, waste rate and downtime per unit from a shift rollup of the five sums."""
+    return shifts.select(*by, "Shift", *FIVE_MEASURES,
+                         safe_div("actual", "planned").alias("efficiency"),
+                         safe_div("waste", "raw").alias("waste_rate"),
+                         safe_div("downtime", "actual").alias("downtime_per_unit"))
+
+
 def shift_performance(df: DataFrame, by: Sequence[str] = ("plant_id",)) -> DataFrame:
     """Per shift (exact text): five sums, efficiency, waste rate, downtime per unit."""
-    r = rollup(df, ["Shift"], FIVE_MEASURES, by)
-    return r.select(*by, "Shift", *FIVE_MEASURES,
-                    safe_div("actual", "planned").alias("efficiency"),
-                    safe_div("waste", "raw").alias("waste_rate"),
-                    safe_div("downtime", "actual").alias("downtime_per_unit"))
+    return shift_metrics_from(rollup(df, ["Shift"], FIVE_MEASURES, by), by)
 
 
 SHIFT_PERFORMANCE_SQL = """
