@@ -95,15 +95,19 @@ def run_plant_report(spark: SparkSession, rows: DataFrame, out_dir: str,
                      period: str = "month") -> str:
     """Write the report table for every plant and period, partitioned by plant.
 
-    The columns the sections need are projected and written once, so the
-    sections share one scan of the source instead of one scan each.
+    The columns the sections need are projected and written once; the shared
+    rollup is computed from them in one pass and written too, and every
+    section but the statistics reads that small table.
     """
     slim_path = f"{out_dir}/report_input"
     report.with_period(rows.select(*REPORT_INPUT_COLUMNS), period) \
         .write.parquet(slim_path)
     slim = spark.read.parquet(slim_path)
+    shared_path = f"{out_dir}/shared_rollup"
+    report.shared_rollup(slim).write.parquet(shared_path)
     out_path = f"{out_dir}/plant_report"
-    report.report_sections(slim).write.partitionBy("plant_id").parquet(out_path)
+    report.report_sections(slim, shared=spark.read.parquet(shared_path)) \
+        .write.partitionBy("plant_id").parquet(out_path)
     return out_path
 
 
