@@ -35,6 +35,7 @@ JOBS = {
     "rolling_7day_output": dashboard.rolling_7day_output,
     "operator_weekly_efficiency": dashboard.operator_weekly_efficiency,
     "plant_league_table": dashboard.plant_league_table,
+    "line_utilization_weekly": dashboard.line_utilization_weekly,
     "filter_options": dashboard.filter_options,
     "filtered_rows": dashboard.filtered_rows,
     "dataset_preview": dashboard.dataset_preview,

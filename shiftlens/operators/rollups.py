@@ -240,3 +240,27 @@ WITH t AS (
   FROM shift_output WHERE Date IS NOT NULL AND Machine_Operator_ID IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, CASE WHEN planned = 0 THEN 0.0 ELSE actual / planned END AS efficiency FROM t
 """
+
+
+def line_utilization_weekly(df: DataFrame, by: Sequence[str] = ("plant_id", "Line_ID")) -> DataFrame:
+    """Per line and Sunday-ending week: shift records, run and downtime minutes, utilization.
+
+    utilization = run / (run + downtime), 0 when both are 0; rows with a null
+    Date are left out.
+    """
+    dated = with_day(df).withColumn("week_end", week_end("day"))
+    r = dated.groupBy(*by, "week_end").agg(F.count(F.lit(1)).alias("shifts"),
+                                           *measure_sums(("run", "downtime")))
+    return r.select(*by, "week_end", "shifts", "run", "downtime",
+                    safe_div("run", F.col("run") + F.col("downtime")).alias("utilization"))
+
+
+LINE_UTILIZATION_WEEKLY_SQL = """
+WITH t AS (
+  SELECT plant_id, Line_ID, CAST(date_trunc('week', CAST(Date AS DATE)) AS DATE) + 6 AS week_end,
+         count(*) AS shifts,
+         CAST(coalesce(sum(Total_Time_Run_Minutes), 0) AS BIGINT) AS run,
+         CAST(coalesce(sum(Downtime_Minutes), 0) AS BIGINT) AS downtime
+  FROM shift_output WHERE Date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN run + downtime = 0 THEN 0.0 ELSE run / (run + downtime) END AS utilization FROM t
+"""

@@ -98,6 +98,11 @@ def operator_weekly_efficiency(spark: SparkSession, tables_dir: str) -> DataFram
     return rollups.operator_weekly_efficiency(shift_output(spark, tables_dir))
 
 
+def line_utilization_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant, line and week: run and downtime minutes with utilization."""
+    return rollups.line_utilization_weekly(shift_output(spark, tables_dir))
+
+
 def plant_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All plants ranked by overall efficiency with their share of group output."""
     return rankings.plant_league_table(shift_output(spark, tables_dir))
