@@ -122,9 +122,6 @@ def in_default_window(df: DataFrame, by: Sequence[str] = ("plant_id",), days: in
     return recent.withColumn("day", day_of("Date")).join(window_days, [*by, "day"], "inner")
 
 
-DASHBOARD_MEASURES = ("actual", "planned", "raw", "waste", "downtime", "run")
-
-
 def filter_options(df: DataFrame, by: Sequence[str] = ("plant_id",),
                    dimensions: Sequence[str] = FILTER_DIMENSIONS, days: int = 7) -> DataFrame:
     """Selectable values per group and dimension within the default window, null included.
