@@ -1,24 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixture: one local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from shiftlens.session import build_session
-from shiftlens.sources.tables import TABLES, table_path
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
 
 
 @pytest.fixture(scope="session")
@@ -31,51 +19,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shiftlens-test-ckpt-"))
     yield session
     session.stop()
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = table_path(folder, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, dt.datetime):
-        return v.isoformat(sep=" ")
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def normalized(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, con, sql):
-    """Compare a Spark result with DuckDB's result for ``sql`` as multisets of rows."""
-    rel = con.sql(sql)
-    expected_cols = list(rel.columns)
-    assert spark_df.columns == expected_cols, (spark_df.columns, expected_cols)
-    got = normalized([tuple(r) for r in spark_df.collect()])
-    want = normalized(rel.fetchall())
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck_for
+from support import data_dir, duck_for
 from shiftlens.operators import forecast
 from shiftlens.plans import planning
 from shiftlens.plans import quality as quality_jobs

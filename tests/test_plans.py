@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from shiftlens.plans import activity, dashboard, quality, report, requests
 
 FOLDER = "sf0.001"

@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalized
+from support import data_dir, normalized
 from shiftlens.operators import edits, kpis, rollups, trends
 from shiftlens.schema import SHIFT_OUTPUT_SCHEMA
 from shiftlens.sources import csv_export

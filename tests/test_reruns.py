@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_dir
+from support import data_dir
 from shiftlens.plans import dashboard, edits, ingest, quality
 from shiftlens.sources.tables import read_table, shift_output
 
@@ -61,7 +61,7 @@ def test_record_checks_split_clean_and_quarantined(spark):
 
 
 def test_export_keeps_entry_id_order_across_partitions(spark):
-    from conftest import _norm
+    from support import _norm
     from shiftlens.sources import csv_export
 
     rows = shift_output(spark, data_dir(FOLDER)).repartition(8)

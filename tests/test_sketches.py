@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck_for
+from support import data_dir, duck_for
 from shiftlens.plans import quality as quality_jobs
 
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from conftest import data_dir, normalized
+from support import data_dir, normalized
 from shiftlens.plans import ingest
 from shiftlens.sources.tables import table_path
 
