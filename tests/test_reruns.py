@@ -72,3 +72,30 @@ def test_export_keeps_entry_id_order_across_partitions(spark):
     got = [tuple(_norm(v) for v in r) for r in csv_export.read_export(spark, path, schema).collect()]
     want = [tuple(_norm(v) for v in r) for r in rows.orderBy("entry_id").drop("entry_id").collect()]
     assert got == want
+
+
+def test_request_rows_with_only_closed_ranges(spark):
+    import datetime as dt
+
+    import duckdb
+
+    from shiftlens.operators import requests as req
+    from support import normalized
+
+    folder = tempfile.mkdtemp(prefix="requests-")
+    # Made-up saved requests, all with closed day ranges, so the day bound is pushed down.
+    requests = spark.createDataFrame(
+        [(1, "PL-000-00", dt.date(2024, 3, 4), dt.date(2024, 3, 10), None, None, None, [None, "Jam"]),
+         (2, None, dt.date(2024, 3, 8), dt.date(2024, 3, 20), ["Morning"], None, None, None),
+         (3, "PL-000-01", dt.date(2024, 5, 1), dt.date(2024, 4, 1), None, None, None, None)],
+        "request_id long, plant_id string, start_date date, end_date date, shifts array<string>, "
+        "products array<string>, operators array<string>, reasons array<string>")
+    requests.write.parquet(os.path.join(folder, "report_requests.parquet"))
+    rows = shift_output(spark, data_dir(FOLDER))
+    got = req.request_rows(rows, spark.read.parquet(os.path.join(folder, "report_requests.parquet")))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW shift_output AS SELECT * FROM read_parquet('{data_dir(FOLDER)}/shift_output.parquet')")
+    con.execute(f"CREATE VIEW report_requests AS SELECT * FROM read_parquet('{folder}/report_requests.parquet/*.parquet')")
+    want = con.sql(req.REQUEST_ROWS_SQL).fetchall()
+    assert len(want) > 0
+    assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
