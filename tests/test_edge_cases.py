@@ -200,3 +200,15 @@ def test_audit_store_appends_each_batch_once(spark):
         audit_store.append_audit(spark, records, path, fmt)
         back = sorted(tuple(r) for r in audit_store.load_audit(spark, path, fmt).collect())
         assert back == sorted(tuple(r)[1:] for r in records.collect())
+
+
+def test_strict_load_fails_on_a_bad_date_and_lenient_load_nulls_it(spark):
+    folder = tempfile.mkdtemp(prefix="bad-date-")
+    # Made-up rows: the second has a date that does not exist.
+    with open(os.path.join(folder, "production.csv"), "w", encoding="utf-8") as f:
+        f.write("Date,Shift,Actual_Production_Units\n2025-11-02,Morning,150.0\n2025-02-30,Night,7\n")
+    with pytest.raises(Exception):
+        load_production(spark, folder).collect()
+    rows = load_production(spark, folder, lenient=True).orderBy("Row_ID").collect()
+    assert [r.Date for r in rows] == [dt.datetime(2025, 11, 2), None]
+    assert [r.Actual_Production_Units for r in rows] == [150, 7]
