@@ -13,6 +13,9 @@ word shingles reaches a threshold.  The join never compares all texts:
   set that has it to one pivot; only sets that are still in different groups
   afterwards are compared with each other.  Groups of thousands of near copies
   therefore cost one comparison per copy, and no link between groups is lost.
+* Every set has a signature in which each shingle flips one bit.  Two
+  signatures differ in no more bits than the sets have unshared shingles, so
+  most remaining pairs are refuted without reading their texts again.
 
 Any order of the shingles gives the same links.  The order comes from counts
 over all documents, kept in a table of fixed size.
@@ -31,10 +34,14 @@ from pyspark.sql import Window
 from shiftlens.llm.staging import connected_groups, stage
 from shiftlens.llm.wordcodes import mix, shingle_sets
 
-# Slots of the shingle count table: 4 MB, whatever the size of the corpus.
+# Slots of the shingle count table: 4 MB, whatever the size of the corpus.  It
+# holds the shingles counted at least COMMON times; all others are rare.
 COUNT_SLOTS = 1 << 20
+COMMON = 8
 # Shingles counted together in a task before repeated ones are passed on.
 COUNT_BLOCK = 1 << 20
+# Bits of a set's parity signature, see _may_be_similar.
+SIGNATURE_BITS = 2048
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -42,30 +49,34 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _describe(shingle_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (doc_id, code, size) per text, and (null, slot, count) for repeated shingles."""
+    """Rows (doc_id, code, size, signature) per text; (null, shingle, count, null) for repeated shingles."""
+    names = ["doc_id", "code", "size", "signature"]
 
     def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(sets), return_counts=True)
-        slots, where = np.unique(found[counts > 1] % np.uint64(COUNT_SLOTS), return_inverse=True)
-        total = np.bincount(where, weights=counts[counts > 1], minlength=len(slots))
+        found, counts = found[counts > 1], counts[counts > 1]
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(slots), pa.int64()), _long(slots), pa.array(total.astype(np.int64))],
-            names=["doc_id", "code", "size"])
+            [pa.nulls(len(found), pa.int64()), _long(found), pa.array(counts.astype(np.int64)),
+             pa.nulls(len(found), pa.list_(pa.int64()))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             codes = np.zeros(batch.num_rows, np.uint64)
             sizes = np.zeros(batch.num_rows, np.int64)
+            bits = np.zeros((batch.num_rows, SIGNATURE_BITS // 8), np.uint8)
             for row, found in shingle_sets(batch.column(1), shingle_size):
                 codes[row], sizes[row] = np.bitwise_xor.reduce(mix(found)), len(found)
+                flips = np.bincount((found % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS)
+                bits[row] = np.packbits(flips & 1)
                 held.append(found)
                 n_held += len(found)
                 if n_held >= COUNT_BLOCK:
                     yield repeated(held)
                     held, n_held = [], 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), _long(codes), pa.array(sizes)],
-                                             names=["doc_id", "code", "size"])
+            starts = np.arange(batch.num_rows + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)
+            signatures = pa.ListArray.from_arrays(pa.array(starts), pa.array(bits.reshape(-1).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), _long(codes), pa.array(sizes), signatures], names=names)
         if held:
             yield repeated(held)
 
@@ -119,10 +130,11 @@ def _sets(shingle_size: int) -> Callable:
 
 
 def _count_table(spark: SparkSession, repeated: DataFrame):
-    """Broadcast the shingle counts by slot; at most COUNT_SLOTS rows reach the driver."""
-    rows = repeated.groupBy("code").agg(F.sum("size").alias("n")).toArrow()
+    """Broadcast the counts of common shingles; at most COUNT_SLOTS rows reach the driver."""
+    common = repeated.groupBy("code").agg(F.sum("size").alias("n")).where(F.col("n") >= COMMON)
+    rows = common.groupBy(F.expr(f"code & {COUNT_SLOTS - 1}").alias("slot")).agg(F.max("n").alias("n")).toArrow()
     table = np.zeros(COUNT_SLOTS, np.uint32)
-    table[rows.column("code").to_numpy()] = np.minimum(rows.column("n").to_numpy(), 2**32 - 1)
+    table[rows.column("slot").to_numpy()] = np.minimum(rows.column("n").to_numpy(), 2**32 - 1)
     return spark.sparkContext.broadcast(table)
 
 
@@ -133,13 +145,33 @@ def _reachable(percent: int, left: str, right: str) -> F.Column:
     return rest * (100 + percent) >= (F.col(f"{left}.size") + F.col(f"{right}.size")) * F.lit(percent)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact set similarity reaches the threshold."""
+def _may_be_similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose signatures show too many unshared shingles for the threshold."""
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("first_doc").alias(name), F.col("size").alias(f"{name}_size"),
+                              F.col("signature").alias(f"{name}_bits"))
+
+    differing = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    # Unshared shingles of a similar pair: at most (1 - t) / (1 + t) of both sizes together.
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
+            .select("a", "b"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, classes: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose exact set similarity reaches the threshold.
+
+    Only the texts named in a pair are cut into shingles again.
+    """
+    pairs = stage(_may_be_similar(pairs, classes, percent), "candidate_pairs")
+    named = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    sets = stage(texts.join(named, "doc_id", "left_semi").mapInArrow(
+        _sets(shingle_size), "doc_id long, shingles array<long>"), "candidate_sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(left, "a").join(right, "b")
-            .withColumn("shared", shared)
+            .withColumn("shared", F.size(F.array_intersect("left", "right")))
             .where((100 + percent) * F.col("shared") >= percent * (F.size("left") + F.size("right")))
             .select("a", "b"))
 
@@ -155,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stage(texts.mapInArrow(_describe(shingle_size), "doc_id long, code long, size long"),
+    described = stage(texts.mapInArrow(_describe(shingle_size), "doc_id long, code long, size long, signature array<long>"),
                       "shingle_sets")
     members = described.where("doc_id is not null")
     counts = _count_table(spark, described.where("doc_id is null"))
@@ -172,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
         .where("own <> pivot and own <> previous").select("token", "own", "pivot"), "shared_shingles")
 
     # Equal sets are represented by their smallest document.
-    classes = stage(members.where("size > 0").groupBy("code", "size").agg(F.min("doc_id").alias("first_doc")),
+    classes = stage(members.where("size > 0").groupBy("code", "size").agg(
+        F.min("doc_id").alias("first_doc"), F.first("signature").alias("signature")),
                     "set_classes")
 
     def as_documents(pairs: DataFrame) -> DataFrame:
@@ -186,17 +219,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
 
     entries = shared.select("token", F.col("own").alias("e")).unionByName(
         shared.select("token", F.col("pivot").alias("e")).distinct())
-    in_lists = (entries.select("e.code", "e.size").distinct().join(classes, ["code", "size"])
-                .select(F.col("first_doc").alias("doc_id")))
-    sets = stage(texts.join(in_lists, "doc_id", "left_semi").mapInArrow(
-        _sets(shingle_size), "doc_id long, shingles array<long>"), "candidate_sets")
-
     to_pivot = as_documents(shared.where(_reachable(percent, "own", "pivot")).select(*pair("own", "pivot")))
-    links = stage(_similar(to_pivot, sets, percent), "pivot_links")
+    links = stage(_similar(to_pivot, texts, classes, shingle_size, percent), "pivot_links")
     groups = connected_groups(links)
 
     # Sets that share a shingle but are not yet in one group are compared with each other.
-    labelled = (entries.select("token", "e", "e.code", "e.size").join(classes, ["code", "size"])
+    labelled = (entries.select("token", "e", "e.code", "e.size").join(classes.drop("signature"), ["code", "size"])
                 .join(groups, F.col("first_doc") == F.col("node"), "left")
                 .select("token", "e", "first_doc", F.coalesce("label", "first_doc").alias("label")))
     per_label = labelled.groupBy("token", "label").count()
@@ -212,10 +240,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
               .where((F.col("a_label") != F.col("b_label")) & (F.col("in_main") | (F.col("a") < F.col("b")))
                      & _reachable(percent, "x", "y"))
               .select("a", "b").distinct())
-    links = links.unionByName(stage(_similar(across, sets, percent), "group_links"))
+    links = links.unionByName(stage(_similar(across, texts, classes, shingle_size, percent), "group_links"))
     groups = connected_groups(links)
 
-    return (members.join(classes, ["code", "size"], "left")
+    return (members.join(classes.drop("signature"), ["code", "size"], "left")
             .join(groups, F.col("first_doc") == F.col("node"), "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.coalesce("label", "first_doc", "doc_id").alias("component_id")))
