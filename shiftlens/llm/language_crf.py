@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.wordcodes import RunningHash, byte_table, mix, text_chunks, word_bounds
+from shiftlens.llm.wordcodes import RunningHash, byte_codes, byte_table, text_chunks, word_bounds
 
 # Labelled documents used for training, per language, on average.
 SAMPLE_PER_LANGUAGE = 300
@@ -56,7 +56,7 @@ class Model:
 
 def word_features(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each word's seven whole-word and affix features, and of every byte's triple."""
-    hashed = RunningHash(data, lower=True)
+    hashed = RunningHash(byte_codes(data, lower=True))
     ranges = [(start, end)]
     for k in (1, 2, 3):
         ranges += [(start, np.minimum(start + k, end)), (np.maximum(end - k, start), end)]

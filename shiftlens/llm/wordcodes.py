@@ -61,20 +61,24 @@ def _power(direction: str, n: int) -> np.ndarray:
 
 
 class RunningHash:
-    """Fingerprints of any byte ranges of one buffer, from one running sum."""
+    """Fingerprints of any ranges of one sequence of codes, from one running sum."""
 
-    def __init__(self, data: np.ndarray, lower: bool = False):
-        values = _BYTE_VALUES[_ASCII_LOWER] if lower else _BYTE_VALUES
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(values[data] * _power("up", len(data) + 1)[:len(data)], out=self.sums[1:])
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * _power("up", len(codes) + 1)[:len(codes)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Equal byte strings get equal values wherever they lie."""
+        """Equal ranges get equal values wherever they lie."""
         down = _power("down", len(self.sums))
         return mix((self.sums[end] - self.sums[start]) * down[start]
                    + (end - start).astype(np.uint64))
 
 
+def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A code per byte; ``lower`` gives A-Z the codes of a-z."""
+    return (_BYTE_VALUES[_ASCII_LOWER] if lower else _BYTE_VALUES)[data]
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets) for runs of rows of about ``limit`` bytes.
 
@@ -138,7 +142,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
     """
     for first, data, offsets in text_chunks(texts):
         start, end, row = word_bounds(data, offsets)
-        codes = RunningHash(data, lower=True).of(start, end)
+        codes = RunningHash(byte_codes(data, lower=True)).of(start, end)
         shingles, owner = windows(codes, row, size)
         rows = np.arange(len(offsets) - 1)
         word_from = np.searchsorted(row, rows)
