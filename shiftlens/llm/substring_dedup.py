@@ -33,8 +33,9 @@ from shiftlens.llm.wordcodes import RunningHash, byte_codes, text_chunks
 MATCH_BYTES = 400
 # Bytes whose hash decides whether a phrase begins.
 TRIGGER_BYTES = 16
-# A phrase begins at one in so many bytes, from the first pass to the last.
-TRIGGER_RATES = (32, 8, 1)
+# Passes over the texts: a phrase begins at one in ``rate`` bytes, and also where
+# no phrase would begin in the next ``reach`` bytes.
+PASSES = ((32, 160), (8, 48), (1, 0))
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -65,15 +66,14 @@ def _sparse_fingerprints(length: int) -> Callable:
     return run
 
 
-def _phrase_starts(length: int, rate: int, whole: bool) -> Callable:
+def _phrase_starts(length: int, rate: int, reach: int, whole: bool) -> Callable:
     """Rows (doc_id, at, gap, right, window) for the phrase starts in the listed ranges.
 
-    ``gap`` is the distance to the start before it, ``right`` the hash of half
-    the match length from here, ``window`` that of the whole match length.  In
-    the first pass (``whole``) bytes without a phrase start in the next half
-    length are starts too.
+    ``gap`` is the distance to the start before it, ``window`` the hash of the
+    match length from here, and ``right`` that of the part which every match
+    beginning since the last start shares.  In the first pass (``whole``) the
+    range is the whole text.
     """
-    half = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +81,9 @@ def _phrase_starts(length: int, rate: int, whole: bool) -> Callable:
                 codes, n = RunningHash(byte_codes(data)), len(data)
                 every = np.arange(n)
                 begins = codes.of(every, np.minimum(every + TRIGGER_BYTES, n)) % np.uint64(rate) == 0
+                following = np.minimum.accumulate(np.where(begins, every, 2 * n + length)[::-1])[::-1]
+                begins |= following - every > reach
                 if whole:
-                    following = np.minimum.accumulate(np.where(begins, every, 2 * n + length)[::-1])[::-1]
-                    begins |= following - every > half
                     at = np.flatnonzero(begins)
                 else:
                     edges = np.zeros(n + 1, np.int64)
@@ -101,7 +101,7 @@ def _phrase_starts(length: int, rate: int, whole: bool) -> Callable:
                     gap[~inside[np.maximum(at - 1, 0)]] = 0
                 gap = np.minimum(gap, at - offsets[row] + 1)
                 right, window = (pa.array(codes.of(at, np.minimum(at + k, n)).view(np.int64), mask=at + k > end)
-                                 for k in (half, length))
+                                 for k in (length - reach, length))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first_row + row)), pa.array((at - offsets[row]).astype(np.int32)),
                      pa.array(gap.astype(np.int32)), right, window], names=["doc_id", "at", "gap", "right", "window"])
@@ -164,15 +164,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
     candidates = stage(named.join(sharing, "doc_id", "left_semi"), "sharing_texts")
 
     found, ranges = None, None
-    for rate in TRIGGER_RATES:
+    for rate, reach in PASSES:
         whole = ranges is None
         source = candidates if whole else candidates.join(ranges, "doc_id")
-        starts = stage(source.mapInArrow(_phrase_starts(length, rate, whole),
+        starts = stage(source.mapInArrow(_phrase_starts(length, rate, reach, whole),
                                          "doc_id long, at int, gap int, right long, window long"), "phrase_starts")
         rows = _marked(starts, _repeated(starts, "window"), "window", "repeated")
         repeated = rows.where("repeated").select("doc_id", "at")
         found = repeated if found is None else found.unionByName(repeated)
-        if rate == 1:
+        if not reach:
             break
         before = F.lag("repeated", 1, False).over(Window.partitionBy("doc_id").orderBy("at"))
         rows = rows.select("doc_id", "at", "gap", "right", (F.col("repeated") & before).alias("inside")).where("gap > 1")
