@@ -39,6 +39,8 @@ STEP = 0.2
 SLOTS = 1 << 17
 # Words of one text handled side by side.
 SEGMENT = 64
+# Bytes of text labelled at once; a byte takes about a hundred bytes of working memory.
+CHUNK_BYTES = 1 << 19
 
 UNKNOWN = "und"
 
@@ -83,7 +85,7 @@ def word_scores(weights: np.ndarray, fixed: np.ndarray, triple: np.ndarray,
     for k in range(1, fixed.shape[1]):
         scores = scores + weights[fixed[:, k]]
     sums = np.zeros((len(triple) + 1, weights.shape[1]))
-    np.cumsum(weights[triple], axis=0, out=sums[1:])
+    np.cumsum(weights[triple], axis=0, dtype=float, out=sums[1:])
     return scores + sums[np.maximum(end - 2, start)] - sums[start]
 
 
@@ -198,7 +200,7 @@ def _predict(model) -> Callable:
         weights, moves, k = model.value.weights, model.value.transitions, len(model.value.languages)
         for batch in batches:
             best, score = np.full(batch.num_rows, k), np.zeros(batch.num_rows)
-            for first, data, offsets in text_chunks(batch.column(1)) if k else ():
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES) if k else ():
                 start, end, row = word_bounds(data, offsets, LETTERS)
                 if not len(start):
                     continue

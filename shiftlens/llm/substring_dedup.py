@@ -42,6 +42,16 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _running(values: np.ndarray, size: int, extreme: np.ufunc) -> np.ndarray:
+    """The extreme of every ``size`` neighbours, by doubling."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values = extreme(values[:-step], values[step:])
+        span += step
+    return values
+
+
 def _sparse_fingerprints(length: int) -> Callable:
     """Rows (doc_id, at, code): hashes of half the match length, chosen so that equal strings share one."""
     half = length // 2
@@ -54,11 +64,9 @@ def _sparse_fingerprints(length: int) -> Callable:
                     at = np.arange(offsets[r], offsets[r + 1] - half + 1)
                     codes = hashes.of(at, at + half)
                     # The smallest hash of every half + 1 neighbours: all windows of the length hold one.
-                    views = np.lib.stride_tricks.sliding_window_view
-                    block = views(codes, half + 1)
-                    chosen = np.unique(np.concatenate([
-                        np.arange(k, min(k + 4096, len(block))) + block[k:k + 4096].argmin(axis=1)
-                        for k in range(0, len(block), 4096)]))
+                    least = _running(codes, half + 1, np.minimum)
+                    pad = np.zeros(half, np.uint64)
+                    chosen = np.flatnonzero(codes == _running(np.concatenate([pad, least, pad]), half + 1, np.maximum))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(chosen), batch.column(0)[first_row + r].as_py())),
                          pa.array(chosen.astype(np.int32)), _long(codes[chosen])], names=["doc_id", "at", "code"])
@@ -139,7 +147,7 @@ def _cut(length: int) -> Callable:
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` that occur at two places or more."""
-    place = F.struct("doc_id", "at")
+    place = F.xxhash64("doc_id", "at")
     return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(place).alias("low"), F.max(place).alias("high"))
             .where("low <> high").select(key))
 

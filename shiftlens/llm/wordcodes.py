@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Bytes worked on at once; bounds the memory of a task whatever the batch size.
 # A single longer text is a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
