@@ -15,8 +15,8 @@ from shiftlens.schema import MEASURE_ALIASES
 
 # Text forms accepted for numbers in edits and uploads: optional minus, digits,
 # optional '.digits'.  Integer columns accept only '.0' as a fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+(\.0)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+(\.0)?\z"
 
 
 def col(c: str | Column) -> Column:

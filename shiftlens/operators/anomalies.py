@@ -1,11 +1,13 @@
 """Anomalous shift records: output, waste rate or downtime far from their line and product norm.
 
 For each (plant, line, product) group and metric, the norm is the median and
-the spread the median absolute deviation (MAD).  A record is flagged when its
-robust z-score ``0.6745 * (x - median) / MAD`` exceeds a threshold (3.5 by
-default).  When more than half the values equal the median (MAD = 0), the
-mean absolute deviation scaled by 1.2533 is used instead; a group whose values
-are all equal flags nothing.
+the spread comes from the median absolute deviation (MAD), or from the mean
+absolute deviation where more than half the values equal the median.  Both are
+blended with the product's norm and spread over all lines, which counts as much
+as ``WIDER_ROWS`` records of the group: small groups lean on the product, large
+ones on themselves, and every record is judged.  A record is flagged when its
+distance from the norm exceeds the threshold in units of the spread.  A
+corrected shift counts once, in its newest delivery.
 
 Medians come from ``percentile_approx`` (a mergeable quantile summary, exact
 for groups smaller than its accuracy), so one very large group costs no more
@@ -21,17 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import safe_div
-from shiftlens.operators.quality import distinct_records
+from shiftlens.operators.quality import newest_deliveries
 
 GROUP = ("plant_id", "Line_ID", "Product_ID")
 THRESHOLD = 3.5
-MIN_GROUP_ROWS = 8
+WIDER = ("Product_ID",)
+WIDER_ROWS = 8
 ACCURACY = 10_000
 
 
 def metric_values(rows: DataFrame) -> DataFrame:
     """One row per record and metric: output units, waste rate (waste / raw) and downtime."""
-    records = distinct_records(rows).where(
+    records = newest_deliveries(rows).where(
         F.col("plant_id").isNotNull() & F.col("Line_ID").isNotNull() & F.col("Product_ID").isNotNull())
     metrics = F.array(
         F.struct(F.lit("output").alias("metric"),
@@ -46,26 +49,33 @@ def metric_values(rows: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def output_anomalies(rows: DataFrame, group: Sequence[str] = GROUP, threshold: float = THRESHOLD,
-                     min_rows: int = MIN_GROUP_ROWS, accuracy: int = ACCURACY) -> DataFrame:
-    """Flagged (record, metric) pairs with the value, the group norm, spread and score."""
-    values = metric_values(rows)
-    keys = [*group, "metric"]
+def _norms(values: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
+    """Rows, median, MAD and robust standard deviation of every group."""
     medians = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("group_rows"),
         F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    centred = values.join(medians, keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    spread = centred.groupBy(*keys).agg(
-        F.percentile_approx("_dev", 0.5, accuracy).alias("mad"),
-        F.avg("_dev").alias("_mean_dev"))
+    deviation = F.abs(F.col("value") - F.col("median"))
+    spread = values.join(medians, [*keys]).groupBy(*keys).agg(
+        F.percentile_approx(deviation, 0.5, accuracy).alias("mad"), F.avg(deviation).alias("_mean_dev"))
     scale = (F.when(F.col("mad") > 0, F.col("mad") / F.lit(0.6745))
              .otherwise(F.col("_mean_dev") * F.lit(1.2533)))
-    scored = (centred.join(spread, keys)
-              .where(F.col("group_rows") >= min_rows)
-              .withColumn("_scale", scale)
-              .where(F.col("_scale") > 0)
-              .withColumn("score", (F.col("value") - F.col("median")) / F.col("_scale")))
-    flagged = scored.where(F.abs("score") > threshold)
-    return flagged.select(
-        "entry_id", *group, "Date", "metric", "value", "median", "mad", "score",
+    return medians.join(spread, [*keys]).select(*keys, "group_rows", "median", "mad", scale.alias("scale"))
+
+
+def output_anomalies(rows: DataFrame, group: Sequence[str] = GROUP, wider: Sequence[str] = WIDER,
+                     threshold: float = THRESHOLD, wider_rows: int = WIDER_ROWS,
+                     accuracy: int = ACCURACY) -> DataFrame:
+    """Flagged (record, metric) pairs with the value, the blended norm and spread, and the score."""
+    values = metric_values(rows)
+    own = _norms(values, [*group, "metric"], accuracy)
+    whole = _norms(values, [*wider, "metric"], accuracy).select(
+        *wider, "metric", F.col("median").alias("_wide_median"), F.col("scale").alias("_wide_scale"))
+    share = F.col("group_rows") / (F.col("group_rows") + F.lit(wider_rows))
+    norms = own.join(whole, [*wider, "metric"]).select(
+        *group, "metric", (share * F.col("median") + (1 - share) * F.col("_wide_median")).alias("norm"),
+        (share * F.col("scale") + (1 - share) * F.col("_wide_scale")).alias("spread"))
+    scored = (values.join(norms, [*group, "metric"]).where(F.col("spread") > 0)
+              .withColumn("score", (F.col("value") - F.col("norm")) / F.col("spread")))
+    return scored.where(F.abs("score") > threshold).select(
+        "entry_id", *group, "Date", "metric", "value", "norm", "spread", "score",
         F.when(F.col("score") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"))

@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,18 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["entry_id"])
 
 
+def newest_deliveries(rows: DataFrame) -> DataFrame:
+    """Each shift record once, in its newest delivery.
+
+    Deliveries with the same plant, line, Date and Shift are versions of one
+    record; without a Date or Shift a delivery is a record of its own.
+    """
+    alone = F.when(F.col("Date").isNull() | F.col("Shift").isNull(), F.col("entry_id"))
+    versions = Window.partitionBy("plant_id", "Line_ID", "Date", "Shift", alone).orderBy(
+        F.desc("loaded_at"), F.desc("entry_id"))
+    return rows.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
+
+
 def record_checks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each record with ``checks``: the array of failed check names (empty when clean).
 

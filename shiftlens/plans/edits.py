@@ -10,33 +10,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.operators import edits
 from shiftlens.session import job_folder
 from shiftlens.sources import audit_store
-from shiftlens.sources.tables import read_table, shift_output
+from shiftlens.sources.tables import commit, committed, read_table, shift_output
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+def _fingerprint(df: DataFrame) -> str:
+    """A value that changes with the rows of ``df``, whatever their order."""
+    row = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns)),
+                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return "-".join(str(x) for x in row)
 
 
-def _write_snapshot_version(spark: SparkSession, snapshot: DataFrame, path: str) -> None:
-    """Write a snapshot version unless that version was written before.
-
-    A version is named after the last batch it includes and its content is
-    fully determined by the table and the edits, so an existing version is
-    kept as it is; nothing is overwritten.
-    """
-    if not _exists(spark, path):
-        snapshot.write.parquet(path)
+def _snapshot_version(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
+                      snapshot: DataFrame, store_dir: str) -> str:
+    """Write a snapshot unless one of the same table and edits was finished before; return its path."""
+    name, log = f"{_fingerprint(table)}_{_fingerprint(cell_edits)}", f"{store_dir}/snapshots_commits"
+    finished = committed(spark, log)
+    known = finished.where(F.col("name") == name).first() if finished is not None else None
+    if known:
+        return known["entry"]
+    path = f"{store_dir}/snapshots/{uuid.uuid4().hex}"
+    snapshot.write.parquet(path)
+    commit(spark, log, name, path)
+    return path
 
 
 def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
@@ -44,9 +45,8 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
     """Validate and apply ``cell_edits`` to ``table``; write rejects, audit and snapshot.
 
     Nothing in ``store_dir`` is overwritten: each run keeps its classified and
-    rejected edits in its own folder, the audit log only gains batches it does
-    not hold yet, and the snapshot version (named after the last batch
-    applied) is written once.
+    rejected edits in its own folder, the audit log only gains records it does
+    not hold yet, and the snapshot of one table and set of edits is written once.
     """
     run_dir = f"{store_dir}/runs/{uuid.uuid4().hex[:12]}"
     classified_path = f"{run_dir}/classified_edits"
@@ -60,9 +60,7 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
     audit_path = f"{store_dir}/audit_log"
     audit_store.append_audit(spark, edits.audit_changes(table, accepted), audit_path)
 
-    last_batch = classified.agg(F.max("batch_id")).first()[0]
-    snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
-    _write_snapshot_version(spark, edits.apply_edits(table, accepted), snapshot_path)
+    snapshot_path = _snapshot_version(spark, table, cell_edits, edits.apply_edits(table, accepted), store_dir)
     return {"classified": classified_path, "rejected": rejected_path, "audit": audit_path,
             "snapshot": snapshot_path}
 
@@ -92,11 +90,8 @@ def write_snapshot(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
     previous one; returns its path.  (``run_edit_batches`` also writes the audit
     records and rejected edits.)"""
     classified = edits.classify_edits(cell_edits, table)
-    last_batch = cell_edits.agg(F.max("batch_id")).first()[0]
-    snapshot_path = f"{store_dir}/snapshots/after_batch={last_batch}"
-    _write_snapshot_version(spark, edits.apply_edits(table, edits.typed_edits(classified)),
-                            snapshot_path)
-    return snapshot_path
+    return _snapshot_version(spark, table, cell_edits,
+                             edits.apply_edits(table, edits.typed_edits(classified)), store_dir)
 
 
 def edited_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

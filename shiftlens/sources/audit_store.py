@@ -1,7 +1,7 @@
 """The append-only audit log of cell changes, stored as Parquet or CSV files.
 
-``append_audit`` adds one write per batch of records and skips ``batch_id``
-values the log already holds, so retrying a job appends nothing twice.
+``append_audit`` skips the records the log already holds, so retrying a job
+appends nothing twice and completes a batch that was written in part.
 ``load_audit`` returns the six audit columns, typed; a missing or empty log
 is an empty table with the same schema.
 """
@@ -30,11 +30,20 @@ def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None
     return spark.read.parquet(path)
 
 
+def _read_if_written(spark: SparkSession, path: str, fmt: str,
+                     schema: T.StructType | None = None) -> DataFrame | None:
+    try:
+        return _read(spark, path, fmt, schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def load_audit(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The log's records with typed columns (timestamps parsed); empty if there is no log."""
-    try:
-        raw = _read(spark, path, fmt)
-    except AnalysisException:
+    raw = _read_if_written(spark, path, fmt)
+    if raw is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     if fmt == "csv":
         raw = raw.select(
@@ -44,18 +53,18 @@ def load_audit(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def append_audit(spark: SparkSession, records: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append change records, creating the log if missing; batches already logged are skipped.
+    """Append change records, creating the log if missing; records already logged are skipped.
 
     ``records`` carries ``batch_id`` plus the six audit columns, and
     optionally ``edit_id``, which is kept after ``batch_id``.
     """
-    try:
-        stored = T.StructType([*AUDIT_SCHEMA.fields, T.StructField("batch_id", T.StringType())])
-        logged = _read(spark, path, fmt, stored if fmt == "csv" else None)
-        logged_batches = logged.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
-        records = records.join(logged_batches, "batch_id", "left_anti")
-    except AnalysisException:
-        pass
+    key = ["edit_id"] if "edit_id" in records.columns else ["batch_id", "row_id", "column_name"]
+    stored = T.StructType([*AUDIT_SCHEMA.fields, *(T.StructField(c, T.StringType())
+                                                   for c in ("batch_id", "edit_id") if c in records.columns)])
+    logged = _read_if_written(spark, path, fmt, stored if fmt == "csv" else None)
+    if logged is not None:
+        known = logged.select(*(F.col(c).cast(records.schema[c].dataType).alias(c) for c in key)).distinct()
+        records = records.join(known, key, "left_anti")
     extra = [c for c in ("batch_id", "edit_id") if c in records.columns]
     out = records.select(*AUDIT_COLUMNS, *extra)
     if fmt == "csv":

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "shift_output", "upload_lines", "cell_edits", "audit_log", "chat_turns",
@@ -23,3 +25,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def shift_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shift_output")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def commit(spark: SparkSession, log: str, name: str, entry: str) -> None:
+    """Record in ``log`` that ``entry`` is a finished output called ``name``."""
+    spark.createDataFrame([(name, entry)], "name string, entry string").coalesce(1).write.mode("append").parquet(log)
+
+
+def committed(spark: SparkSession, log: str) -> DataFrame | None:
+    """The first finished entry of every name in ``log``; None while there is none."""
+    entries = read_if_written(spark, log)
+    return None if entries is None else entries.groupBy("name").agg(F.min("entry").alias("entry"))
