@@ -52,8 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the SparkContext).  Only when neither is set, as in local runs and tests,
-    a fresh folder is made and registered, so later calls reuse it.
+    the SparkContext).  If neither is set, a run in one local process, as in
+    tests, makes and registers a fresh folder; on a cluster a folder of one
+    machine would lose data, so a missing setting is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -64,6 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if ctx_dir:
         # SparkContext appends a random sub-folder; use its parent as the root.
         return ctx_dir.rstrip("/").rsplit("/", 1)[0]
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     # Unset (a local run): register a fresh folder on the SparkContext, whose
     # checkpoint folder later calls pick up through getCheckpointDir().
     local_dir = tempfile.mkdtemp(prefix="shiftlens-")
