@@ -41,10 +41,9 @@ def _as_text(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ("entry_id",),
                drop: Sequence[str] = ("entry_id",), single_file: bool = True) -> None:
     """Write ``df`` ordered by ``order_by`` as UTF-8 CSV with a header, without ``drop`` columns."""
-    ordered = df.orderBy(*order_by)
+    # One file needs one partition; sorting inside it fixes the order of its lines.
+    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     out = _as_text(ordered.drop(*drop))
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
