@@ -33,9 +33,10 @@ from shiftlens.llm.wordcodes import RunningHash, byte_codes, text_chunks
 MATCH_BYTES = 400
 # Bytes whose hash decides whether a phrase begins.
 TRIGGER_BYTES = 16
-# Passes over the texts: a phrase begins at one in ``rate`` bytes, and also where
-# no phrase would begin in the next ``reach`` bytes.
-PASSES = ((32, 160), (8, 48), (1, 0))
+# Passes over the texts: a phrase begins at one in ``rate`` bytes, and is at most
+# ``reach`` bytes long.  Where one begins depends on the next 2 * reach +
+# TRIGGER_BYTES bytes, which with the phrase must fit into the match length.
+PASSES = ((32, 120), (8, 48), (1, 0))
 
 
 def _long(values: np.ndarray) -> pa.Array:
@@ -52,6 +53,13 @@ def _running(values: np.ndarray, size: int, extreme: np.ufunc) -> np.ndarray:
     return values
 
 
+def _far(begins: np.ndarray, reach: int) -> np.ndarray:
+    """Places from which the next beginning is more than ``reach`` away."""
+    every = np.arange(len(begins))
+    following = np.minimum.accumulate(np.where(begins, every, len(begins) + reach + 1)[::-1])[::-1]
+    return following - every > reach
+
+
 def _sparse_fingerprints(length: int) -> Callable:
     """Rows (doc_id, at, code): hashes of half the match length, chosen so that equal strings share one."""
     half = length // 2
@@ -74,40 +82,60 @@ def _sparse_fingerprints(length: int) -> Callable:
     return run
 
 
-def _phrase_starts(length: int, rate: int, reach: int, whole: bool) -> Callable:
+def _shared_parts(length: int) -> Callable:
+    """Texts as bytes in which all that no match in the listed ranges can touch is zero, so that it packs well."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for text, ranges in zip(batch.column(1), batch.column(2)):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                edges = np.zeros(len(data) + 1, np.int64)
+                np.add.at(edges, ranges.values.field(0).to_numpy(), 1)
+                np.add.at(edges, np.minimum(ranges.values.field(1).to_numpy() + length, len(data)), -1)
+                parts.append(np.where(np.cumsum(edges)[:-1] > 0, data, np.uint8(0)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts, pa.binary()), batch.column(2)],
+                                             names=["doc_id", "data", "ranges"])
+
+    return run
+
+
+def _phrase_starts(length: int, rate: int, reach: int, again: bool) -> Callable:
     """Rows (doc_id, at, gap, right, window) for the phrase starts in the listed ranges.
 
-    ``gap`` is the distance to the start before it, ``window`` the hash of the
-    match length from here, and ``right`` that of the part which every match
-    beginning since the last start shares.  In the first pass (``whole``) the
-    range is the whole text.
+    ``gap`` is the distance to the start before it in the range, ``window`` the
+    hash of the match length from here, and ``right`` that of the part which
+    every match beginning since the last start shares.  When phrases are parsed
+    ``again``, the ranges end at phrase starts, which stay so.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, data, offsets in text_chunks(batch.column(1)):
                 codes, n = RunningHash(byte_codes(data)), len(data)
+                edges = np.zeros(n + 1, np.int64)
+                for r in range(len(offsets) - 1):
+                    ranges = batch.column(2)[first_row + r].values
+                    np.add.at(edges, offsets[r] + ranges.field(0).to_numpy(), 1)
+                    np.add.at(edges, np.minimum(offsets[r] + ranges.field(1).to_numpy() + 1, offsets[r + 1]), -1)
+                inside = np.cumsum(edges)[:n] > 0
                 every = np.arange(n)
-                begins = codes.of(every, np.minimum(every + TRIGGER_BYTES, n)) % np.uint64(rate) == 0
-                following = np.minimum.accumulate(np.where(begins, every, 2 * n + length)[::-1])[::-1]
-                begins |= following - every > reach
-                if whole:
-                    at = np.flatnonzero(begins)
-                else:
-                    edges = np.zeros(n + 1, np.int64)
+                triggers = codes.of(every, np.minimum(every + TRIGGER_BYTES, n))
+                begins = triggers % np.uint64(rate) == 0
+                if reach:
+                    # Repetitive text may hold no trigger: there the least hash of the next bytes begins a phrase.
+                    least = _running(np.concatenate([triggers, np.full(reach, ~np.uint64(0))]), reach + 1, np.minimum)
+                    begins |= _far(begins, reach) & (triggers == least)
+                    begins |= _far(begins, reach)
+                if again:
                     for r in range(len(offsets) - 1):
-                        ranges = batch.column(2)[first_row + r].values
-                        np.add.at(edges, offsets[r] + ranges.field(0).to_numpy(), 1)
-                        np.add.at(edges, offsets[r] + ranges.field(1).to_numpy() + 1, -1)
-                    inside = np.cumsum(edges)[:n] > 0
-                    at = np.flatnonzero(begins & inside)
+                        begins[offsets[r] + batch.column(2)[first_row + r].values.field(1).to_numpy()] = True
+                at = np.flatnonzero(begins & inside)
                 row = np.searchsorted(offsets, at, side="right") - 1
                 end = offsets[row + 1]
-                gap = np.diff(at, prepend=-1)
-                if not whole and len(at):
-                    # Ranges begin at a phrase start, so a start after a pause has nothing before it.
-                    gap[~inside[np.maximum(at - 1, 0)]] = 0
-                gap = np.minimum(gap, at - offsets[row] + 1)
+                # Nothing before the range counts, and its first byte may be inside a phrase.
+                opens = np.maximum.accumulate(np.where(inside & ~np.concatenate([[False], inside[:-1]]), every, 0))
+                gap = np.minimum(np.diff(at, prepend=-1), at - np.maximum(opens[at], offsets[row]) + 1)
                 right, window = (pa.array(codes.of(at, np.minimum(at + k, n)).view(np.int64), mask=at + k > end)
                                  for k in (length - reach, length))
                 yield pa.RecordBatch.from_arrays(
@@ -167,29 +195,38 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id is not null")
+    # A match of the length holds a fingerprint of half the length that occurs again, so it begins close before one.
     sparse = stage(named.mapInArrow(_sparse_fingerprints(length), "doc_id long, at int, code long"), "sparse_fingerprints")
-    sharing = stage(sparse.join(_repeated(sparse, "code"), "code").select("doc_id").distinct(), "sharing_documents")
-    candidates = stage(named.join(sharing, "doc_id", "left_semi"), "sharing_texts")
+    begin, end = F.greatest(F.col("at") - length // 2, F.lit(0)), F.col("at") + PASSES[0][1] + 1
+    ranges = stage(sparse.join(_repeated(sparse, "code"), "code").groupBy("doc_id").agg(
+        F.collect_list(F.struct(begin.alias("begin"), end.alias("end"))).alias("ranges")), "shared_ranges")
+    source = shared = stage(named.join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(
+        _shared_parts(length), "doc_id long, data binary, ranges array<struct<begin: int, end: int>>"), "shared_parts")
 
-    found, ranges = None, None
+    found = None
     for rate, reach in PASSES:
-        whole = ranges is None
-        source = candidates if whole else candidates.join(ranges, "doc_id")
-        starts = stage(source.mapInArrow(_phrase_starts(length, rate, reach, whole),
-                                         "doc_id long, at int, gap int, right long, window long"), "phrase_starts")
+        starts = source.mapInArrow(
+            _phrase_starts(length, rate, reach, found is not None), "doc_id long, at int, gap int, right long, window long")
+        starts = stage(starts if reach else starts.select("doc_id", "at", "window"), "phrase_starts")
         rows = _marked(starts, _repeated(starts, "window"), "window", "repeated")
+        if reach:
+            # Both ends of a phrase are repeated; a range's first start has no phrase before it.
+            order = Window.partitionBy("doc_id").orderBy("at")
+            joined = F.lag("at").over(order) == F.col("at") - F.col("gap")
+            inside = F.col("repeated") & F.lag("repeated").over(order) & joined
+            rows = stage(rows.select("doc_id", "at", "gap", "right", "repeated",
+                                     F.coalesce(inside, F.lit(False)).alias("inside")), "phrases")
         repeated = rows.where("repeated").select("doc_id", "at")
         found = repeated if found is None else found.unionByName(repeated)
         if not reach:
             break
-        before = F.lag("repeated", 1, False).over(Window.partitionBy("doc_id").orderBy("at"))
-        rows = rows.select("doc_id", "at", "gap", "right", (F.col("repeated") & before).alias("inside")).where("gap > 1")
-        rows = stage(rows.where(F.col("right").isNotNull()), "phrases")
+        rows = rows.where("gap > 1 and right is not null")
         # A match can begin or end in a phrase only if its continuation occurs again.
         edges = rows.join(_repeated(rows, "right"), "right", "left_semi").where(~F.col("inside")).select("right").distinct()
         begin = F.greatest(F.col("at") - F.col("gap"), F.lit(0)).alias("begin")
         ranges = stage(rows.join(edges, "right", "left_semi").groupBy("doc_id").agg(
             F.collect_list(F.struct(begin, F.col("at").alias("end"))).alias("ranges")), "phrase_ranges")
+        source = shared.select("doc_id", "data").join(ranges, "doc_id").select("doc_id", "data", "ranges")
 
     windows = stage(found.groupBy("doc_id").agg(F.collect_set("at").alias("starts")), "repeated_windows")
     return texts.join(windows, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
