@@ -222,7 +222,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
             break
         rows = rows.where("gap > 1 and right is not null")
         # A match can begin or end in a phrase only if its continuation occurs again.
-        edges = rows.join(_repeated(rows, "right"), "right", "left_semi").where(~F.col("inside")).select("right").distinct()
+        # The keys are stored, so that Spark can split a key that many phrases share.
+        edges = rows.join(stage(_repeated(rows, "right"), "repeated_phrases"), "right", "left_semi").where(~F.col("inside"))
+        edges = stage(edges.select("right").distinct(), "edge_phrases")
         begin = F.greatest(F.col("at") - F.col("gap"), F.lit(0)).alias("begin")
         ranges = stage(rows.join(edges, "right", "left_semi").groupBy("doc_id").agg(
             F.collect_list(F.struct(begin, F.col("at").alias("end"))).alias("ranges")), "phrase_ranges")
