@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -36,17 +37,35 @@ BLOCK_TOKENS = 4_000_000
 # How the tokenizer splits text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# A run of so many blanks is cut off before the split: its lookahead needs stack for every blank.
+LONG_RUN = 100_000
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_RUN)
+
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, split: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=split, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode(ranks: bytes, text: str) -> list[int]:
+    """Token ids of a text of any length, made of any characters."""
+    if len(text) < LONG_RUN:
+        return _encoding(ranks).encode_ordinary(text)
+    ids, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank before a word is split off with the word.
+        to = run.end() - (run.end() < len(text))
+        ids += _encoding(ranks).encode_ordinary(text[done:run.start()])
+        ids += _encoding(ranks, r"[\s\S]+").encode_ordinary(text[run.start():to])
+        done = to
+    return ids + _encoding(ranks).encode_ordinary(text[done:])
+
+
 def fillings(histogram: np.ndarray, window: int) -> np.ndarray:
     """Length combinations (a, b, c) that fill the window; c is 0 for pairs.
 
@@ -153,12 +172,11 @@ def _packer(ranks: bytes, window: int, end_id: int) -> Callable:
         return pa.RecordBatch.from_arrays(arrays, names=names), int(sequence.max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encode(text.as_py() or "")
+                own = encode(ranks, text.as_py() or "")
                 own.append(end_id)
                 ids.append(doc_id)
                 tokens.append(np.array(own, dtype="<u4"))

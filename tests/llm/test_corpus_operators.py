@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from shiftlens.llm import (
     decontamination, fuzzy_lines, jaccard_join, language_crf, packing, quality_rules, resharding,
@@ -153,6 +154,14 @@ def test_junk_is_told_apart_within_its_group(spark):
     assert [r.doc_id for r in got] == [99]
 
 
+def test_very_long_blank_runs_tokenise_like_any_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ranks = Path(folder, "byte_bpe_50k.tiktoken").read_bytes()
+    for text in ("\n" * 1_200_000 + "y", "ab \x1c" + " " * 1_200_000 + " y", "x" + " \n" * 600_000):
+        assert packing.encode(ranks, text) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, empty):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encode = packing._encoding(Path(ranks).read_bytes()).encode_ordinary
