@@ -2,7 +2,8 @@
 
 ``python -m shiftlens list`` prints the available jobs.  A job reads the
 Parquet tables in ``--tables`` and either writes its result as Parquet to
-``--out`` or prints the first ``--show`` rows.
+``--out`` or prints the first ``--show`` rows.  ``python -m shiftlens load
+<csv files> --out <path>`` turns production CSV files into a typed table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from shiftlens.plans import (
     activity, dashboard, edits, ingest, planning, quality, report, requests, streams,
 )
 from shiftlens.session import build_session
+from shiftlens.sources.production_csv import load_production
 
 JOBS = {
     # Dashboard and KPIs
@@ -82,7 +84,7 @@ JOBS = {
     "approx_output_quantiles": quality.approx_output_quantiles,
     "output_anomalies": quality.output_anomalies,
     "output_forecast": planning.output_forecast,
-    # Streaming (processes what is available, then stops; rerun to resume)
+    # Streaming (processes what is available, then stops; a rerun with the same --state goes on there)
     "stream_shift_upsert": streams.stream_shift_upsert,
     "stream_daily_kpis": streams.stream_daily_kpis,
     "stream_intent_counts": streams.stream_intent_counts,
@@ -90,6 +92,9 @@ JOBS = {
     "stream_upload_ingest": streams.stream_upload_ingest,
 }
 
+# Jobs that keep their progress in a folder and go on from it.
+RESUMABLE = {"apply_edit_batches", "edited_snapshot", *(job for job in JOBS if job.startswith("stream_"))}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shiftlens", description=__doc__)
@@ -98,17 +103,27 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding the Parquet tables")
-    run.add_argument("--out", help="write the result here as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    run.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
-    run.add_argument("--shuffle-partitions", type=int)
+    run.add_argument("--state", help="folder in which a streaming or edit job keeps its progress")
+    load = sub.add_parser("load", help="read production CSV files, each by its own header")
+    load.add_argument("csv", help="a file, folder or pattern")
+    load.add_argument("--lenient", action="store_true", help="make unreadable cells null instead of failing")
+    for command in (run, load):
+        command.add_argument("--out", help="write the result here as Parquet")
+        command.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+        command.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
+        command.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
+    if args.command == "run" and args.state and args.job not in RESUMABLE:
+        parser.error(f"{args.job} keeps no progress; --state is for {', '.join(sorted(RESUMABLE))}")
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
-    result = JOBS[args.job](spark, args.tables)
+    if args.command == "load":
+        result = load_production(spark, args.csv, lenient=args.lenient)
+    else:
+        result = JOBS[args.job](spark, args.tables, *([args.state] if args.state else []))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -3,21 +3,14 @@
 Messages are keyed by ``(conv_id, turn)``; a message stored twice counts once.
 Each user message is classified by keyword (capabilities, data or casual) and
 gets the transcript of the up to six messages before it.
-
-The transcript is built without a window partitioned by conversation (one
-very long conversation would otherwise land in a single task): messages get a
-dense global index in (conv_id, turn) order, every message is offered to the
-six positions after it, and an equi-join on the unique index collects at most
-six lines per user message.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import classify_intent
-from shiftlens.operators.indexing import with_row_index
 
 ASSISTANT_ROLES = ("model", "assistant")
 CONTEXT_MESSAGES = 6
@@ -52,7 +45,8 @@ def with_intent(messages: DataFrame) -> DataFrame:
 
 def conversation_stats(turns: DataFrame) -> DataFrame:
     """Per conversation: messages by role and user messages by intent, first and last time."""
-    m = with_intent(distinct_messages(turns))
+    # Classified first, so that only short labels are shuffled.
+    m = distinct_messages(with_intent(turns).drop("content"))
     is_user = F.col("role") == "user"
 
     def count_if(cond):
@@ -103,24 +97,10 @@ def transcript_line(role: str = "role", content: str = "content") -> F.Column:
 def conversation_context(turns: DataFrame, size: int = CONTEXT_MESSAGES) -> DataFrame:
     """For every user message: (conv_id, turn, content, context) with the ``size`` messages
     before it, oldest first, newline-joined; an empty string when there are none."""
-    messages = distinct_messages(turns)
-    indexed = with_row_index(messages, ["conv_id", "turn"], "_g")
-    lines = indexed.select(
-        "conv_id", "turn", "_g", transcript_line().alias("_line"),
-        F.explode(F.sequence(F.lit(1), F.lit(size))).alias("_ahead"))
-    offered = lines.select(F.col("conv_id").alias("_conv"),
-                           (F.col("_g") + F.col("_ahead")).alias("_target"),
-                           F.col("turn").alias("_from_turn"), "_line")
-    users = indexed.where(F.col("role") == "user").select("conv_id", "turn", "content", "_g")
-    gathered = (users.join(offered, (F.col("_g") == F.col("_target"))
-                           & (F.col("conv_id") == F.col("_conv")), "left")
-                .groupBy("_g")
-                .agg(F.first("conv_id").alias("conv_id"), F.first("turn").alias("turn"),
-                     F.first("content").alias("content"),
-                     F.collect_list(F.when(F.col("_line").isNotNull(),
-                                           F.struct("_from_turn", "_line"))).alias("_ctx")))
-    context = F.array_join(F.transform(F.array_sort("_ctx"), lambda x: x["_line"]), "\n")
-    return gathered.select("conv_id", "turn", "content", context.alias("context"))
+    before = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-size, -1)
+    context = F.array_join(F.collect_list(transcript_line()).over(before), "\n")
+    return (distinct_messages(turns).select("conv_id", "turn", "content", "role", context.alias("context"))
+            .where(F.col("role") == "user").drop("role"))
 
 
 def prompt_batch(turns: DataFrame,

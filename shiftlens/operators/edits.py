@@ -6,15 +6,15 @@ batch by batch in ``batch_id`` order; within a batch the accepted edits touch
 distinct cells, so the final value of a cell is its accepted edit with the
 greatest ``batch_id``.  The value a batch replaces is the previous accepted
 edit of the same cell, or the original value, so each audit record pairs an
-accepted edit with its predecessor (an equi-join on a dense index in
-(cell, batch) order) instead of replaying the table once per batch.
+accepted edit with its predecessor in a window over the cell instead of
+replaying the table once per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import parse_number_text, typed_text
@@ -26,12 +26,27 @@ from shiftlens.schema import (
 TYPED_FIELD = {"bigint": "_long", "double": "_dbl", "string": "_str"}
 
 
-def _text_of(c: str, table: DataFrame, prefix: str = "") -> Column:
-    """Column ``prefix + c`` as text, formatted by the type of ``c`` in ``table``."""
-    dtype = table.schema[c].dataType.simpleString()
-    kind = {"bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp_ntz",
-            "timestamp": "timestamp"}.get(dtype, "string")
-    return typed_text(F.col(prefix + c), kind)
+def _changed_cells(pairs: DataFrame, keys: Sequence[Column | str], columns: Sequence[str], old: str,
+                   new: str) -> DataFrame:
+    """Rows (*keys, column_name, old_value, new_value) for the cells of ``pairs`` that differ.
+
+    Each column is there twice, with the prefixes ``old`` and ``new``.  Cells
+    keep their types until the equal ones are gone; only the others become text.
+    """
+    types = {c: pairs.schema[old + c].dataType.simpleString() for c in columns}
+    kinds = {c: t if t in ("bigint", "double", "timestamp_ntz", "timestamp") else "string" for c, t in types.items()}
+    used = sorted(set(kinds.values()))
+
+    def value(prefix: str, c: str) -> Column:
+        return F.struct(*((F.col(prefix + c) if k == kinds[c] else F.lit(None)).cast(k).alias(k) for k in used))
+
+    def text(side: str) -> Column:
+        return F.coalesce(*(typed_text(F.col(f"{side}.{k}"), k) for k in used))
+
+    cells = F.array(*(F.when(~F.col(old + c).eqNullSafe(F.col(new + c)), F.struct(
+        F.lit(c).alias("column_name"), value(old, c).alias("_old"), value(new, c).alias("_new"))) for c in columns))
+    changed = pairs.select(*keys, F.inline(F.array_compact(cells)))
+    return changed.select(*changed.columns[:-2], text("_old").alias("old_value"), text("_new").alias("new_value"))
 
 
 def distinct_records(table: DataFrame) -> DataFrame:
@@ -169,17 +184,8 @@ def audit_changes(table: DataFrame, accepted: DataFrame) -> DataFrame:
         _original_cell(name, "bigint", present).cast("bigint").alias("_o_long"),
         _original_cell(name, "double", present).cast("double").alias("_o_dbl"),
         _original_cell(name, "string", present).cast("string").alias("_o_str"))
-    # The previous accepted edit of the same cell: number the edits in
-    # (cell, batch) order and join each to the number before it -- an
-    # equi-join on a unique index rather than a window over one hot cell.
-    indexed = with_row_index(with_orig, ["entry_id", "column_name", "batch_id"], "_i")
-    earlier = indexed.select(
-        (F.col("_i") + 1).alias("_next_i"), F.col("entry_id").alias("_prev_eid"),
-        F.col("column_name").alias("_prev_col"),
-        F.struct("_long", "_dbl", "_str").alias("_prev"))
-    staged = indexed.join(
-        earlier, (F.col("_i") == F.col("_next_i")) & (F.col("entry_id") == F.col("_prev_eid"))
-        & (F.col("column_name") == F.col("_prev_col")), "left")
+    same_cell = Window.partitionBy("entry_id", "column_name").orderBy("batch_id")
+    staged = with_orig.withColumn("_prev", F.lag(F.struct("_long", "_dbl", "_str")).over(same_cell))
 
     def old(field: str) -> Column:
         return F.when(F.col("_prev").isNotNull(), F.col(f"_prev.{field}")).otherwise(F.col(f"_o{field}"))
@@ -218,14 +224,7 @@ def diff_cells(old: DataFrame, new: DataFrame, key: str = "Row_ID",
     right = new.select(F.col(key).alias("_k2"), *[F.col(c).alias(f"n_{c}") for c in compared])
     how = "full" if include_row_changes else "inner"
     pairs = left.join(right, F.col("_k") == F.col("_k2"), how)
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 _text_of(c, old, "o_").alias("old_value"),
-                 _text_of(c, old, "n_").alias("new_value"),
-                 (~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))).alias("differs"))
-        for c in compared])
-    out = pairs.select(F.coalesce("_k", "_k2").alias("row_id"), F.inline(cells))
-    return out.where("differs").drop("differs")
+    return _changed_cells(pairs, [F.coalesce("_k", "_k2").alias("row_id")], compared, "o_", "n_")
 
 
 # Columns compared between successive deliveries of one shift record.
@@ -239,30 +238,20 @@ def correction_diffs(table: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS
     """Cell differences between consecutive versions of each shift record.
 
     A record is keyed by plant, line, production day and shift; its versions
-    are its distinct entry_ids ordered by loaded_at, then entry_id.  Versions
-    get a dense index in key order (a distributed sort, not a per-key window),
-    and each version is joined to the next index of the same key.
+    are its distinct entry_ids ordered by loaded_at, then entry_id.
     """
     records = (distinct_records(table)
                .where(F.col("plant_id").isNotNull() & F.col("Line_ID").isNotNull()
                       & F.col("Date").isNotNull() & F.col("Shift").isNotNull())
                .withColumn("prod_day", F.to_date("Date")))
-    indexed = with_row_index(records.select(*RECORD_KEY, "entry_id", "loaded_at", *columns),
-                             [*RECORD_KEY, "loaded_at", "entry_id"], "_v")
-    newer = indexed.select(*[F.col(c).alias(f"n_{c}") for c in indexed.columns])
-    cond = F.col("n__v") == F.col("_v") + 1
-    for k in RECORD_KEY:
-        cond = cond & (F.col(f"n_{k}") == F.col(k))
-    pairs = indexed.join(newer, cond)
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 _text_of(c, records).alias("old_value"),
-                 _text_of(c, records, "n_").alias("new_value"),
-                 (~F.col(c).eqNullSafe(F.col(f"n_{c}"))).alias("differs"))
-        for c in columns])
-    exploded = pairs.select(*RECORD_KEY, F.col("entry_id").alias("old_entry_id"),
-                            F.col("n_entry_id").alias("new_entry_id"), F.inline(cells))
-    return exploded.where("differs").drop("differs")
+    versions = Window.partitionBy(*RECORD_KEY).orderBy("loaded_at", "entry_id")
+    pairs = (records.select(*RECORD_KEY, F.col("entry_id").alias("old_entry_id"),
+                            *(F.col(c).alias(f"o_{c}") for c in columns),
+                            F.lead(F.struct("entry_id", *columns)).over(versions).alias("_next"))
+             .where("_next is not null")
+             .select("*", F.col("_next.entry_id").alias("new_entry_id"),
+                     *(F.col(f"_next.{c}").alias(f"n_{c}") for c in columns)))
+    return _changed_cells(pairs, [*RECORD_KEY, "old_entry_id", "new_entry_id"], columns, "o_", "n_")
 
 
 # ---- Reference SQL (DuckDB) -------------------------------------------------

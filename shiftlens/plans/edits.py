@@ -65,9 +65,9 @@ def run_edit_batches(spark: SparkSession, table: DataFrame, cell_edits: DataFram
             "snapshot": snapshot_path}
 
 
-def _run(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    return run_edit_batches(spark, shift_output(spark, tables_dir),
-                            read_table(spark, tables_dir, "cell_edits"), job_folder(spark, "edits"))
+def _run(spark: SparkSession, tables_dir: str, store_dir: str | None) -> dict[str, str]:
+    return run_edit_batches(spark, shift_output(spark, tables_dir), read_table(spark, tables_dir, "cell_edits"),
+                            store_dir or job_folder(spark, "edits"))
 
 
 def validate_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +76,12 @@ def validate_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "cell_edits"), shift_output(spark, tables_dir)))
 
 
-def apply_edit_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit records of the real changes made by applying all edit batches in order."""
-    paths = _run(spark, tables_dir)
+def apply_edit_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The audit records of the real changes made by applying all edit batches in order.
+
+    A run on the ``store_dir`` of an earlier one adds only what is missing there.
+    """
+    paths = _run(spark, tables_dir, store_dir)
     audit = spark.read.parquet(paths["audit"])
     return audit.select("batch_id", "edit_id", "user", "timestamp", "row_id", "column_name",
                         "old_value", "new_value")
@@ -94,10 +97,10 @@ def write_snapshot(spark: SparkSession, table: DataFrame, cell_edits: DataFrame,
                              edits.apply_edits(table, edits.typed_edits(classified)), store_dir)
 
 
-def edited_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edited_snapshot(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The production table after all edit batches, written as a new version and read back."""
     path = write_snapshot(spark, shift_output(spark, tables_dir),
-                          read_table(spark, tables_dir, "cell_edits"), job_folder(spark, "edits"))
+                          read_table(spark, tables_dir, "cell_edits"), store_dir or job_folder(spark, "edits"))
     return spark.read.parquet(path)
 
 

@@ -1,6 +1,6 @@
 """Loading production CSV files: missing-value tokens, typed columns, dates and row ids.
 
-Columns are matched by header name; known production columns are typed and
+Columns are matched by each file's own header; known production columns are typed and
 unknown ones pass through as text.  Every field is read as text first, the
 missing-value tokens become null, and only then are values cast, so ``None``
 never becomes a downtime reason and ``150.0`` loads into an integer column.
@@ -14,6 +14,9 @@ single-task window.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,14 +88,28 @@ def assign_row_ids(df: DataFrame, name: str = "Row_ID") -> DataFrame:
     return indexed.select(name, *[c for c in df.columns if c not in ("_file", "_offset", "_read_pos")])
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path`` in groups with the same first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("offset = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [[unquote(file) for file in g["files"]] for g in groups] or [[path]]
+
+
 def load_production(spark: SparkSession, path: str, tokens=DEFAULT_MISSING_TOKENS,
                     lenient: bool = False, date_format: str | None = None,
                     row_ids: bool = True) -> DataFrame:
-    """Read header CSV file(s) of production records into a typed frame with ``Row_ID``."""
-    raw = (spark.read.options(**READ_OPTIONS).option("nullValue", "").csv(path)
-           .select("*", F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_offset"),
-                   F.monotonically_increasing_id().alias("_read_pos")))
+    """Read header CSV file(s) of production records into a typed frame with ``Row_ID``.
+
+    Files may order their columns differently; a column that a file lacks is null there.
+    """
+    position = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset"),
+                F.monotonically_increasing_id().alias("_read_pos")]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
+        spark.read.options(**READ_OPTIONS).option("nullValue", "").csv(files).select("*", *position)
+        for files in files_by_header(spark, path)))
     typed = parse_production(raw, tokens, lenient, date_format)
     if row_ids:
         return assign_row_ids(typed)

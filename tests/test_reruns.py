@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from support import data_dir
-from shiftlens.plans import dashboard, edits, ingest, quality
+from shiftlens.plans import dashboard, edits, ingest, quality, streams
 from shiftlens.sources.tables import read_table, shift_output
 
 FOLDER = "sf0.001"
@@ -99,3 +99,14 @@ def test_request_rows_with_only_closed_ranges(spark):
     want = con.sql(req.REQUEST_ROWS_SQL).fetchall()
     assert len(want) > 0
     assert normalized([tuple(r) for r in got.collect()]) == normalized(want)
+
+
+def test_streams_go_on_in_the_same_folder(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    for job in (streams.stream_shift_upsert, streams.stream_edit_audit):
+        once = job(spark, data_dir("odd"))
+        out = os.path.join(folder, job.__name__)
+        job(spark, data_dir("odd"), out)
+        again = job(spark, data_dir("odd"), out)
+        assert once.count() > 0
+        assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()

@@ -12,6 +12,7 @@ import pytest
 
 from support import data_dir, normalized
 from shiftlens.plans import ingest
+from shiftlens.sources.production_csv import load_production
 from shiftlens.sources.tables import table_path
 
 TOKENS = {"", "None", "N/A", "NA", "NULL", "null", "NaN", "nan", "n/a", "#N/A"}
@@ -103,3 +104,13 @@ def test_file_summary_matches_brute_force(spark, folder):
     _, expected = brute_force(data_dir(folder))
     got = ingest.upload_file_summary(spark, data_dir(folder)).collect()
     assert normalized([tuple(r) for r in got]) == normalized(expected)
+
+
+def test_csv_files_load_by_their_own_headers(spark, tmp_path):
+    folder = tmp_path / "two files"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Shift,Product_Name,Line_ID\nDay,Plain,L1\n")
+    (folder / "b.csv").write_text("Product_Name,Shift\nSalted,Night\n")
+    rows = load_production(spark, str(folder)).orderBy("Row_ID").collect()
+    assert [(r["Row_ID"], r["Shift"], r["Product_Name"], r["Line_ID"]) for r in rows] == [
+        (0, "Day", "Plain", "L1"), (1, "Night", "Salted", None)]
