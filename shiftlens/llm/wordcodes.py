@@ -73,6 +73,11 @@ class RunningHash:
         return mix((self.sums[end] - self.sums[start]) * down[start]
                    + (end - start).astype(np.uint64))
 
+    def runs(self, size: int) -> np.ndarray:
+        """A value for the run of ``size`` codes at every place; only its upper bits are well spread."""
+        n = max(len(self.sums) - size, 0)
+        return (self.sums[size:] - self.sums[:n]) * _power("down", len(self.sums))[:n]
+
 
 def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """A code per byte; ``lower`` gives A-Z the codes of a-z."""

@@ -232,6 +232,18 @@ def test_one_of_similar_lines_stays(spark, docs, empty):
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_one_long_word_changed_are_similar(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(80):
+        words = _prose(rng, 8 + i % 8, line=99).split()
+        words[rng.randrange(1, len(words) - 1)] = "keramizo"
+        rows += [(i, " ".join(words)), (100 + i, " ".join(words).replace("keramizo", "tinulora"))]
+    rows = [(i, line) for i, line in rows if len(line) >= 40]
+    got = _by_id(fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert len(rows) > 100 and all(got[i].n_removed == (i >= 100) for i, _ in rows)
+
+
 def test_reputation_blocks_only_hosts_that_are_surely_bad(spark):
     pages = [(i, f"http://{'bad' if i < 60 else 'good'}.shop.net/a/{i}") for i in range(120)]
     pages += [(200, "https://x.Example.ORG/es/1?q#f"), (201, None), (202, "no address"), (203, "http://new.shop.net/")]
