@@ -226,7 +226,7 @@ def test_one_of_similar_lines_stays(spark, docs, empty):
     rows = [(i, t.replace("É", "é") if t else t) for i, t in rows]
     got = _by_id(fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [got[i].text for i in (1, 2, 4, 5)] == [rows[0][1], "new line 1", None, "\n"]
-    # Digits do not tell lines apart, so the second "new line" goes too.
+    # They differ in one digit only, so the second "new line" goes too.
     assert "new line" not in got[3].text
     assert set(docs.columns) <= set(fuzzy_lines.remove_repeated_lines(docs).columns)
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
@@ -244,6 +244,13 @@ def test_lines_with_one_long_word_changed_are_similar(spark):
     assert len(rows) > 100 and all(got[i].n_removed == (i >= 100) for i, _ in rows)
 
 
+def test_lines_of_other_numbers_stay(spark):
+    # Made-up numbers.
+    rows = [(1, "4821 7730 1196"), (2, "9354 2208 6471"), (3, "4821 7730 1197"), (4, "9354  2208 6471")]
+    got = _by_id(fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].n_removed for i in (1, 2, 3, 4)] == [0, 0, 1, 1]
+
+
 def test_reputation_blocks_only_hosts_that_are_surely_bad(spark):
     pages = [(i, f"http://{'bad' if i < 60 else 'good'}.shop.net/a/{i}") for i in range(120)]
     pages += [(200, "https://x.Example.ORG/es/1?q#f"), (201, None), (202, "no address"), (203, "http://new.shop.net/")]
