@@ -14,6 +14,7 @@ shuffled, and a retried task gives the same sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -46,16 +47,31 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 @lru_cache(maxsize=4)
-def _encoding(ranks: bytes, split: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, split: str = SPLIT_PATTERN, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("bytes", pat_str=split, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=split, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def encode(ranks: bytes, text: str) -> list[int]:
-    """Token ids of a text of any length, made of any characters."""
+def added_tokens(vocabulary_file: str | Path) -> tuple[tuple[str, int], ...]:
+    """Texts and ids of the tokens that a vocabulary in JSON form adds to its ranks."""
+    return tuple((t["content"], t["id"]) for t in json.loads(Path(vocabulary_file).read_text("utf-8"))["added_tokens"])
+
+
+def encode(ranks: bytes, text: str, added: tuple[tuple[str, int], ...] = ()) -> list[int]:
+    """Token ids of a text of any length, made of any characters; ``added`` tokens are found first."""
     if len(text) < LONG_RUN:
-        return _encoding(ranks).encode_ordinary(text)
+        return _encoding(ranks, added=added).encode(text, allowed_special="all")
+    if not added:
+        return _encode_long(ranks, text)
+    known, ids = dict(added), []
+    # What stands between added tokens is split as if it were a text of its own.
+    for part in re.split("(%s)" % "|".join(map(re.escape, sorted(known, key=len, reverse=True))), text):
+        ids += [known[part]] if part in known else _encode_long(ranks, part)
+    return ids
+
+
+def _encode_long(ranks: bytes, text: str) -> list[int]:
     ids, done = [], 0
     for run in LONG_BLANKS.finditer(text):
         # The last blank before a word is split off with the word.
@@ -160,7 +176,7 @@ def pack_lengths(totals: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros((0, 5), np.int64)
 
 
-def _packer(ranks: bytes, window: int, end_id: int) -> Callable:
+def _packer(ranks: bytes, added: tuple[tuple[str, int], ...], window: int, end_id: int) -> Callable:
     def packed(ids: list, tokens: list[np.ndarray], first_sequence: int) -> tuple[pa.RecordBatch, int]:
         totals = np.array([len(t) for t in tokens], dtype=np.int64)
         doc, start, length, sequence, offset = pack_lengths(totals, window).T
@@ -176,7 +192,7 @@ def _packer(ranks: bytes, window: int, end_id: int) -> Callable:
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = encode(ranks, text.as_py() or "")
+                own = encode(ranks, text.as_py() or "", added)
                 own.append(end_id)
                 ids.append(doc_id)
                 tokens.append(np.array(own, dtype="<u4"))
@@ -195,16 +211,17 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_i
     """Pack the texts of ``docs`` (doc_id, text) into sequences of ``window`` tokens.
 
     ``ranks_file`` is a byte-level vocabulary with one base64 token and its id
-    per line, read on the driver.  Every document ends with ``end_id``; a null
+    per line, read on the driver; the JSON file of the same name beside it lists
+    the added tokens, which are also found inside texts.  Every document ends with ``end_id``; a null
     or empty text is that id alone.  Returns one row per piece: its document,
     the ids before it (start), its length and the CRC-32 of its ids as
     little-endian 32-bit integers, the document's total, and the sequence and
     offset where it lies.  Sequence ids are unique but not consecutive.  Other
     columns are ignored, and repeated rows are packed as often as they occur.
     """
-    ranks = Path(ranks_file).read_bytes()
+    ranks, added = Path(ranks_file).read_bytes(), added_tokens(Path(ranks_file).with_suffix(".json"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_packer(ranks, window, end_id), PIECES)
+    return texts.mapInArrow(_packer(ranks, added, window, end_id), PIECES)
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -162,6 +162,16 @@ def test_very_long_blank_runs_tokenise_like_any_text():
         assert packing.encode(ranks, text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_inside_texts_are_found():
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ranks = Path(folder, "byte_bpe_50k.tiktoken").read_bytes()
+    added = packing.added_tokens(Path(folder, "byte_bpe_50k.json"))
+    for text in ("end of page <|endoftext|> next", "<|endoftext|><|endoftext|>", "a <|endof text|>",
+                 "ab" + " " * 120_000 + "<|endoftext|>" + "\n" * 120_000 + "y <|endoftext|>"):
+        assert packing.encode(ranks, text, added) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, empty):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encode = packing._encoding(Path(ranks).read_bytes()).encode_ordinary
