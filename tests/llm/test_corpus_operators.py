@@ -228,6 +228,22 @@ def test_repeated_passages_go_except_the_first(spark, empty):
     assert sentence_spans.remove_repeated_passages(empty).count() == 0
 
 
+def test_long_passages_of_few_sentences_go(spark):
+    rng = random.Random(21)
+
+    def words(n):
+        return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(2, 4))) for _ in range(n))
+
+    inside, two = words(90), f"{words(30)}. {words(30)}."
+    wide = "".join(chr(0x4E00 + rng.randrange(5000)) + "。" * (i % 20 == 19) for i in range(200))
+    rows = [(10 * k + i, f"{words(30)} {p} {words(30)}") for k, p in enumerate([inside, two, wide]) for i in (0, 1)]
+    got = _by_id(sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    for k, passage in enumerate([inside, two, wide]):
+        first, second = got[10 * k].text, got[10 * k + 1].text
+        assert first == rows[2 * k][1] and len(second) < len(rows[2 * k + 1][1]) - 0.6 * len(passage)
+        assert second[:60] == rows[2 * k + 1][1][:60] and second[-60:] == rows[2 * k + 1][1][-60:]
+
+
 def test_one_of_similar_lines_stays(spark, docs, empty):
     rng = random.Random(4)
     line = _prose(rng, 60, line=60)
