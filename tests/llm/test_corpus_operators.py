@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shiftlens.llm import (
     decontamination, fuzzy_lines, jaccard_join, language_crf, packing, quality_rules, resharding,
     sentence_spans, substring_dedup, url_reputation,
@@ -244,6 +245,12 @@ def test_long_passages_of_few_sentences_go(spark):
         assert second[:60] == rows[2 * k + 1][1][:60] and second[-60:] == rows[2 * k + 1][1][-60:]
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 - 3", None), (3, None, None), (4, "слова", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_one_of_similar_lines_stays(spark, docs, empty):
     rng = random.Random(4)
     line = _prose(rng, 60, line=60)
