@@ -24,11 +24,11 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 def newest_deliveries(rows: DataFrame) -> DataFrame:
     """Each shift record once, in its newest delivery.
 
-    Deliveries with the same plant, line, Date and Shift are versions of one
-    record; without a Date or Shift a delivery is a record of its own.
+    Deliveries with the same plant, line, calendar date and Shift are versions
+    of one record; without a Date or Shift a delivery is a record of its own.
     """
     alone = F.when(F.col("Date").isNull() | F.col("Shift").isNull(), F.col("entry_id"))
-    versions = Window.partitionBy("plant_id", "Line_ID", "Date", "Shift", alone).orderBy(
+    versions = Window.partitionBy("plant_id", "Line_ID", F.to_date("Date"), "Shift", alone).orderBy(
         F.desc("loaded_at"), F.desc("entry_id"))
     return rows.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
 
@@ -37,12 +37,11 @@ def record_checks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each record with ``checks``: the array of failed check names (empty when clean).
 
     Checks: null_date, null_shift, negative_value, waste_above_raw,
-    time_over_day, unknown_product.  The catalog is a fixed reference table of
-    a few dozen products, so it is broadcast.
+    time_over_day, unknown_product.
     """
     known = catalog.select(F.col("Product_ID").alias("_catalog_id")).distinct()
     records = distinct_records(rows).join(
-        F.broadcast(known), F.col("Product_ID") == F.col("_catalog_id"), "left")
+        known, F.col("Product_ID") == F.col("_catalog_id"), "left")
     negative = F.lit(False)
     for c in NON_NEGATIVE_COLUMNS:
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
@@ -105,7 +104,7 @@ def catalog_mismatches(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = (rows.where(F.col("Product_Name").isNotNull())
              .groupBy("Product_ID", "Product_Name")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("plant_id").alias("plants")))
-    joined = pairs.join(F.broadcast(names), "Product_ID").where(
+    joined = pairs.join(names, "Product_ID").where(
         F.col("Product_Name") != F.col("catalog_name"))
     form_key = form_key_udf()
     form_only = form_key(F.col("Product_Name")) == form_key(F.col("catalog_name"))
