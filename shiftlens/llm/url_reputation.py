@@ -67,7 +67,8 @@ def _shrunk(units: DataFrame) -> DataFrame:
     """Posterior ``alpha`` and ``beta`` of units (bad, pages, prior), with a fitted prior strength."""
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.pow(F.col("bad") - F.col("pages") * F.col("prior"), 2) - F.col("pages") * spread
-    fit = units.agg((F.sum(excess) / F.sum(F.col("pages") * (F.col("pages") - 1) * spread)).alias("share")).first()
+    # No unit may have two labelled pages; then nothing is known about differences between units.
+    fit = units.agg(F.try_divide(F.sum(excess), F.sum(F.col("pages") * (F.col("pages") - 1) * spread)).alias("share")).first()
     # The share of variance between units; kept inside (0, 1) so that the strength is finite.
     share = min(max(fit["share"] or 0.0, 1e-3), 0.9)
     strength = 1 / share - 1
