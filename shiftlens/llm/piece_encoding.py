@@ -32,12 +32,12 @@ NEVER = float("-inf")     # score of pairs that are no piece
 
 # Characters of a text encoded at once, and words and pairs of tokens a worker remembers.
 PART_CHARS = 1 << 20
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 64
 
 
 class PieceCoder:
-    """Encodes and decodes with the pieces and scores of a serialized BPE model with byte pieces."""
+    """Encodes with the pieces and scores of a serialized BPE model that has a piece for every byte."""
 
     def __init__(self, model: bytes):
         self.model = SentencePieceProcessor(model_proto=model)
@@ -62,11 +62,6 @@ class PieceCoder:
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.scores)
         self.word = re.compile(r"(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.start = None if crossing else re.compile(f"(?<=[^{BLANK}]){BLANK}")
-        # The texts of all ids, and how the model writes the blank that it puts before a text.
-        self.texts = [b"" if self.model.is_control(i) else names[i].replace(BLANK, " ").encode() for i in every]
-        for byte, i in self.bytes.items():
-            self.texts[i] = bytes([byte])
-        self.first = self.model.normalize("a").index("a")
 
     def _merges(self, text: str) -> tuple[list[float], list[str], list[str]]:
         """How ``text`` is merged: best pair first, the leftmost of equals.
@@ -150,6 +145,19 @@ class PieceCoder:
             done = end
         return b"".join([*parts, np.uint32(self.model.eos_id()).tobytes()])
 
+
+class IdReader:
+    """Turns packed ids of a serialized model back into text."""
+
+    def __init__(self, model: bytes):
+        pieces = SentencePieceProcessor(model_proto=model)
+        self.texts = [
+            bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i)
+            else b"" if pieces.is_control(i) else pieces.id_to_piece(i).replace(BLANK, " ").encode()
+            for i in range(pieces.get_piece_size())]
+        # How many blanks the model puts before a text.
+        self.first = pieces.normalize("a").index("a")
+
     def decode(self, ids: bytes) -> str:
         """The text of packed ids, without the blank that encoding puts before it."""
         texts = self.texts
@@ -158,17 +166,23 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=2)
-def _coder(model: bytes) -> PieceCoder:
-    return PieceCoder(model)
+def _encoder(model: bytes) -> Callable[[str], bytes]:
+    return PieceCoder(model).encode
+
+
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> Callable[[bytes], str]:
+    return IdReader(model).decode
 
 
-def _each(model: bytes, apply: Callable, kind: pa.DataType, names: list[str]) -> Callable:
+def _each(model: bytes, prepare: Callable, kind: pa.DataType, names: list[str]) -> Callable:
+    """Apply the function that ``prepare`` makes from the model to the second column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model)
+        apply = prepare(model)
         for batch in batches:
             # Row by row, so that a batch of very long texts is never held twice.
-            values = pa.array((apply(coder, v.as_py()) if v.is_valid else None for v in batch.column(1)), kind)
-            yield pa.RecordBatch.from_arrays([batch.column(0), values, *batch.columns[2:]], names=names)
+            values = pa.array((apply(v.as_py()) if v.is_valid else None for v in batch.column(1)), kind)
+            yield pa.RecordBatch.from_arrays([batch.column(0), values], names=names)
 
     return run
 
@@ -183,14 +197,14 @@ def encode_texts(docs: DataFrame, model_file: str | Path) -> DataFrame:
     driver and must hold a piece for every byte.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInArrow(_each(Path(model_file).read_bytes(), PieceCoder.encode, pa.binary(), ["doc_id", "ids"]),
+    return texts.mapInArrow(_each(Path(model_file).read_bytes(), _encoder, pa.binary(), ["doc_id", "ids"]),
                             texts.select("doc_id", F.lit(b"").alias("ids")).schema)
 
 
 def decode_ids(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     """The text of every row of ``encoded`` (doc_id, ids as from ``encode_texts``); null ids give null."""
     rows = encoded.select("doc_id", F.col("ids").cast("binary").alias("ids"))
-    return rows.mapInArrow(_each(Path(model_file).read_bytes(), PieceCoder.decode, pa.string(), ["doc_id", "text"]),
+    return rows.mapInArrow(_each(Path(model_file).read_bytes(), _decoder, pa.string(), ["doc_id", "text"]),
                            rows.select("doc_id", F.lit("").alias("text")).schema)
 
 

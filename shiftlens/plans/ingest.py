@@ -1,4 +1,4 @@
-"""Upload ingestion jobs: typed production records from uploaded CSV lines.
+"""Ingestion jobs: typed production records from CSV files and from uploaded CSV lines.
 
 ``run_ingest`` writes the typed table and the quarantine of bad lines with
 their cause.  Row_IDs number the good lines densely in (file_name, line_no)
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftlens.operators.indexing import with_row_index
 from shiftlens.session import job_folder
 from shiftlens.sources import uploads
-from shiftlens.sources.tables import read_table
+from shiftlens.sources.production_csv import load_production
+from shiftlens.sources.tables import read_table, stored
 
 TYPED_COLUMNS = ("Row_ID", "file_name", "line_no", *uploads.KNOWN_COLUMNS)
 
@@ -39,3 +40,8 @@ def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file: line counts by kind, unknown header columns and repeat delivery."""
     return uploads.file_summary(read_table(spark, tables_dir, "upload_lines"))
+
+
+def load_production_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load the production CSV files at ``path`` into one typed table with dense row ids, and write it."""
+    return stored(load_production(spark, path), "production")

@@ -1,116 +1,140 @@
-"""Loading production CSV files: missing-value tokens, typed columns, dates and row ids.
-
-Columns are matched by each file's own header; known production columns are typed and
-unknown ones pass through as text.  Every field is read as text first, the
-missing-value tokens become null, and only then are values cast, so ``None``
-never becomes a downtime reason and ``150.0`` loads into an integer column.
-
-Row ids are dense, 0-based and in file order: each input split keeps its
-read order (``monotonically_increasing_id`` within the split), splits are
-ordered by file path and byte offset (``_metadata``), and the dense numbering
-comes from a distributed sort with per-range offsets rather than a
-single-task window.
+"""Loading production CSV files: each by its own header, typed, with dense row ids.
+
+Large files are read by many tasks.  A line break may lie inside a quoted
+field, so a task that begins in the middle of a file cannot tell by itself
+where records begin.  The number of quotes before a line can: a record begins
+only after an even number.  Quotes are counted per block of a file, the counts
+of earlier blocks are added, and only lines that open or continue a quoted
+field are put together again; all others are records as they stand.
+
+Every field is text first.  The missing-value tokens become null, quoted or
+not, and only then are values cast, so ``None`` never becomes a downtime reason
+and ``150.0`` loads into an integer column.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.operators.indexing import with_row_index
-from shiftlens.schema import UPLOAD_COLUMNS
-
-# Text read as missing by default: the standard missing-value markers of
-# pandas' CSV reader, which production CSV exports use.
-DEFAULT_MISSING_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "inferSchema": "false",
-    "mode": "FAILFAST",
-}
-PRODUCTION_TYPES = dict(UPLOAD_COLUMNS)
-
-
-def _typed(value: Column, dtype: str, name: str, lenient: bool, date_format: str | None) -> Column:
-    if dtype == "timestamp":
-        parsed = (F.try_to_timestamp(value, F.lit(date_format)) if date_format
-                  else value.try_cast("timestamp_ntz"))
-        parsed = parsed.cast("timestamp_ntz")
-        failure = f"unreadable date in column {name}"
+from shiftlens.schema import MISSING_TOKENS, SHIFT_OUTPUT_SCHEMA
+from shiftlens.sources.tables import stored
+
+PRODUCTION_TYPES = {f.name: f.dataType.simpleString() for f in SHIFT_OUTPUT_SCHEMA}
+FIELD_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+BYTE_ORDER_MARK = "﻿"
+
+# Where a record begins: its file, the block of the file, and the line within that block.
+POSITION = ("file", "block", "line")
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files at ``path`` (a file, folder or pattern) as text.
+
+    Returns file, block, line and text, of which the first three order the
+    records within and across files.  Blank lines between records are left out.
+    A file that ends inside a quoted field fails the job.
+    """
+    read = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    lines = stored(read.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes")), "csv_lines")
+
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")).select(
+        "file", "block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"),
+        F.sum("quotes").over(Window.partitionBy("file")).alias("quotes_in_file"))
+    unclosed = F.raise_error(F.concat(F.lit("the file ends inside a quoted field: "), F.col("file"))).cast("bigint")
+    blocks = stored(blocks.select("file", "block", F.when(F.col("quotes_in_file") % 2 == 0, F.col("quotes_before"))
+                                  .otherwise(unclosed).alias("quotes_before")), "csv_blocks")
+
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = lines.join(blocks, ["file", "block"]).withColumn(
+        "inside", (F.col("quotes_before") + F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 1)
+    opens, whole = ~F.col("inside"), ~F.col("inside") & (F.col("quotes") % 2 == 0)
+    records = lines.where(whole & (F.trim(F.replace("text", F.lit("\r"))) != "")).select(*POSITION, "text")
+
+    # Parts of records of several lines belong to the last line that opened one, maybe in an earlier block.
+    parts = stored(lines.where(~whole).select(
+        *POSITION, "text", F.last(F.when(opens, F.struct("block", "line")), ignorenulls=True).over(
+            in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("begin")), "csv_parts")
+    last = parts.groupBy("file", "block").agg(F.max("begin").alias("begin")).select(
+        "file", "block", F.last("begin", ignorenulls=True).over(earlier).alias("begun_before"))
+    parts = parts.join(last, ["file", "block"]).withColumn("begin", F.coalesce("begin", "begun_before"))
+    joined = parts.groupBy("file", "begin").agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts"))
+    return records.unionByName(joined.select(
+        "file", "begin.block", "begin.line", F.array_join(F.col("parts.text"), "\n").alias("text")))
+
+
+def _fields(text: Column, n: int) -> Column:
+    """The first ``n`` fields of a record as text; missing ones are null."""
+    parsed = F.from_csv(F.regexp_replace(text, "\r$", ""), ", ".join(f"f{i} string" for i in range(n)), FIELD_OPTIONS)
+    return F.array(*(parsed[f"f{i}"] for i in range(n)))
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Per file, the position and the column names of its header: the first record."""
+    first = records.where("block = 0").groupBy("file").agg(F.min_by("text", F.struct("block", "line")).alias("header"),
+                                                           F.min("line").alias("header_line"))
+    first = stored(first.withColumn("header", F.ltrim(F.col("header"), F.lit(BYTE_ORDER_MARK))), "csv_headers")
+    # No header has more fields than commas and one.
+    most = first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))).first()[0]
+    fields = first.withColumn("names", _fields(F.col("header"), (most or 0) + 1))
+    # Narrower headers end in nulls; a column without a name keeps its place.
+    last = F.array_max(F.transform("names", lambda name, i: F.when(name.isNotNull(), i + 1)))
+    return fields.withColumn("names", F.slice("names", 1, F.coalesce(last, F.lit(0))))
+
+
+def _typed(value: Column, name: str, lenient: bool, date_format: str | None) -> Column:
+    dtype = PRODUCTION_TYPES.get(name, "string")
+    if dtype == "timestamp_ntz":
+        parsed = (F.try_to_timestamp(value, F.lit(date_format)) if date_format else value.try_cast(dtype)).cast(dtype)
+        kind = "date"
     elif dtype == "bigint":
         number = value.try_cast("double")
-        parsed = F.when(number == F.floor(number), number.cast("bigint"))
-        failure = f"unreadable whole number in column {name}"
+        parsed = F.coalesce(value.try_cast("bigint"), F.when(number == F.floor(number), number.cast("bigint")))
+        # Text like 150.7 casts to a whole number, but is none.
+        parsed = F.when(number == F.floor(number), parsed)
+        kind = "whole number"
     elif dtype == "double":
-        parsed = value.try_cast("double")
-        failure = f"unreadable number in column {name}"
+        parsed, kind = value.try_cast("double"), "number"
     else:
         return value
     if lenient:
         return parsed
-    return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(F.lit(failure))) \
-        .otherwise(parsed).cast("timestamp_ntz" if dtype == "timestamp" else dtype)
+    failure = F.concat(F.lit(f"unreadable {kind} in column {name} of "), F.col("file"), F.lit(": "), value)
+    return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(failure).cast(dtype)).otherwise(parsed)
 
 
-def parse_production(raw: DataFrame, tokens=DEFAULT_MISSING_TOKENS, lenient: bool = False,
-                     date_format: str | None = None) -> DataFrame:
-    """Null the missing-value tokens and type the known columns of an all-text frame.
+def load_production(spark: SparkSession, path: str, tokens=MISSING_TOKENS, lenient: bool = False,
+                    date_format: str | None = None) -> DataFrame:
+    """Read the production CSV files at ``path`` into one typed table with ``Row_ID``.
 
-    Strict mode (the default) fails the job on an unreadable date or number;
-    lenient mode turns such cells into nulls.
-    """
-    out = []
-    for name in raw.columns:
-        value = F.when(F.col(name).isin(*tokens), F.lit(None).cast("string")).otherwise(F.col(name))
-        dtype = PRODUCTION_TYPES.get(name)
-        if dtype is None:
-            out.append(value.alias(name) if name not in ("_file", "_offset", "_read_pos")
-                       else F.col(name))
-        else:
-            out.append(_typed(value, dtype, name, lenient, date_format).alias(name))
-    return raw.select(*out)
-
-
-def assign_row_ids(df: DataFrame, name: str = "Row_ID") -> DataFrame:
-    """Prepend dense 0-based row ids in file order (uses ``_file``, ``_offset``, ``_read_pos``)."""
-    indexed = with_row_index(df, ["_file", "_offset", "_read_pos"], name)
-    return indexed.select(name, *[c for c in df.columns if c not in ("_file", "_offset", "_read_pos")])
-
-
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path`` in groups with the same first line."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("offset = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
-    return [[unquote(file) for file in g["files"]] for g in groups] or [[path]]
-
-
-def load_production(spark: SparkSession, path: str, tokens=DEFAULT_MISSING_TOKENS,
-                    lenient: bool = False, date_format: str | None = None,
-                    row_ids: bool = True) -> DataFrame:
-    """Read header CSV file(s) of production records into a typed frame with ``Row_ID``.
-
-    Files may order their columns differently; a column that a file lacks is null there.
+    Row ids are dense from 0: files by path, then in file order.  Columns are
+    matched by each file's own header; one that a file lacks is null there, and
+    columns unknown to the production table pass through as text.  An
+    unreadable date or number fails the job and names the file; with
+    ``lenient``, such cells become null.  Records with more fields than their
+    header fail either way.
     """
-    position = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset"),
-                F.monotonically_increasing_id().alias("_read_pos")]
-    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
-        spark.read.options(**READ_OPTIONS).option("nullValue", "").csv(files).select("*", *position)
-        for files in files_by_header(spark, path)))
-    typed = parse_production(raw, tokens, lenient, date_format)
-    if row_ids:
-        return assign_row_ids(typed)
-    return typed.drop("_file", "_offset", "_read_pos")
+    records = csv_records(spark, path)
+    headers = stored(_headers(records), "csv_names")
+    found = {r["name"] for r in headers.select(F.explode("names").alias("name"))
+             .where("name is not null").distinct().collect()}
+    names = [n for n in PRODUCTION_TYPES if n in found] + sorted(found - set(PRODUCTION_TYPES))
+    widest = headers.agg(F.max(F.size("names"))).first()[0] or 0
+
+    rows = records.join(headers.select("file", "header_line", "names"), "file").where(
+        (F.col("block") > 0) | (F.col("line") > F.col("header_line")))
+    rows = rows.select(*POSITION, "names", _fields(F.col("text"), widest + 1).alias("fields"))
+    surplus = F.exists(F.slice("fields", F.size("names") + 1, widest + 1), lambda f: f.isNotNull())
+    checked = F.when(surplus, F.raise_error(F.concat(F.lit("more fields than in the header of "), F.col("file")))
+                     .cast("array<string>")).otherwise(F.col("fields"))
+    rows = rows.withColumn("fields", F.transform(checked, lambda f: F.when(~f.isin(*tokens), f)))
+    cells = (F.get("fields", F.array_position("names", F.lit(n)).cast("int") - 1) for n in names)
+    typed = rows.select(F.struct(*POSITION).alias("position"),
+                        F.struct(*(_typed(c, n, lenient, date_format).alias(n) for n, c in zip(names, cells))).alias("own")
+                        if names else F.lit(None).alias("own"))
+    return with_row_index(typed, ["position"], "Row_ID").select("Row_ID", *([F.col("own.*")] if names else []))

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.session import job_folder
+
 TABLES = (
     "shift_output", "upload_lines", "cell_edits", "audit_log", "chat_turns",
     "report_requests", "product_catalog",
@@ -27,6 +29,17 @@ def shift_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shift_output")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder that all executors share and return the written table.
+
+    Steps that several later ones read run once, lost tasks reread them, and the
+    optimiser knows their size.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
     try:

@@ -94,13 +94,14 @@ def _odd_texts():
 
 def test_piece_ids_and_text_equal_the_library(spark, monkeypatch):
     monkeypatch.setattr(piece_encoding, "PART_CHARS", 50)
-    model, coder = SentencePieceProcessor(model_file=str(MODEL)), piece_encoding.PieceCoder(MODEL.read_bytes())
+    model = SentencePieceProcessor(model_file=str(MODEL))
+    coder, reader = piece_encoding.PieceCoder(MODEL.read_bytes()), piece_encoding.IdReader(MODEL.read_bytes())
     texts = _odd_texts()
     for text in texts:
         ids = model.encode(text or "", add_bos=True, add_eos=True)
         packed = coder.encode(text or "")
         assert np.frombuffer(packed, "<u4").tolist() == ids, text
-        assert coder.decode(packed) == model.decode(ids), text
+        assert reader.decode(packed) == model.decode(ids), text
 
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     got = {r["doc_id"]: r for r in piece_encoding.round_trip_digests(docs, MODEL).collect()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import random
 import re
 from collections import defaultdict
 
@@ -114,3 +115,40 @@ def test_csv_files_load_by_their_own_headers(spark, tmp_path):
     rows = load_production(spark, str(folder)).orderBy("Row_ID").collect()
     assert [(r["Row_ID"], r["Shift"], r["Product_Name"], r["Line_ID"]) for r in rows] == [
         (0, "Day", "Plain", "L1"), (1, "Night", "Salted", None)]
+
+
+def test_quoted_line_breaks_across_blocks_of_a_file(spark, tmp_path):
+    """Records are put together wherever a file is cut, also within a quoted field."""
+    rng = random.Random(7)
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    want = []
+    for name, columns in (("a.csv", ["Remarks", "entry_id", "own"]), ("b.csv", ["entry_id", "Remarks"])):
+        with open(folder / name, "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f, lineterminator="\r\n" if name == "b.csv" else "\n")
+            out.writerow(columns)
+            for i in range(400):
+                text = "".join(rng.choices(['"', "\n", ",", "é", "\r\n", "line ", " "], k=rng.randint(1, 60))) + "."
+                row = {"entry_id": i, "Remarks": text, "own": "None" if i % 2 else "x"}
+                out.writerow([row[c] for c in columns])
+                want.append((len(want), i, text, row["own"] if name == "a.csv" and not i % 2 else None))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "300")
+        got = load_production(spark, str(folder)).orderBy("Row_ID").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [(r["Row_ID"], r["entry_id"], r["Remarks"], r["own"]) for r in got] == want
+
+
+@pytest.mark.parametrize("text,message", [
+    ("entry_id,Date\n1,2024-01-01\n2,soon\n", "unreadable date in column Date of .*bad.csv"),
+    ('entry_id,Remarks\n1,"open\n2,x\n', "inside a quoted field: .*bad.csv"),
+    ("entry_id,Remarks\n1,a,b\n", "more fields than in the header of .*bad.csv")])
+def test_unreadable_files_are_named(spark, tmp_path, text, message):
+    (tmp_path / "good.csv").write_text("entry_id,Date\n1,2024-01-01\n")
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(Exception, match=message):
+        load_production(spark, str(tmp_path)).collect()
