@@ -61,6 +61,7 @@ JOBS = {
     # Saved requests
     "request_rows": requests.request_rows,
     "scheduled_reports": requests.scheduled_reports,
+    "request_insights": requests.request_insights,
     "request_validation": requests.request_validation,
     "request_reports": requests.request_reports,
     # Edits and audit
