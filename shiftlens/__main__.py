@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from shiftlens.plans import (
-    activity, dashboard, edits, ingest, planning, quality, report, requests, streams,
+    activity, dashboard, edits, ingest, planning, quality, records, report, requests, streams,
 )
 from shiftlens.session import build_session
 from shiftlens.sources.production_csv import load_production
@@ -58,6 +58,14 @@ JOBS = {
     "downtime_pareto": report.downtime_pareto,
     "shift_variability": report.shift_variability,
     "recommendations": report.recommendations,
+    # Record versions, lines and causes
+    "curated_shift_records": records.curated_shift_records,
+    "snapshot_diff": records.snapshot_diff,
+    "weekly_restatements": records.weekly_restatements,
+    "changeover_downtime": records.changeover_downtime,
+    "missing_shifts": records.missing_shifts,
+    "operator_adjusted_performance": records.operator_adjusted_performance,
+    "output_change_drivers": records.output_change_drivers,
     # Saved requests
     "request_rows": requests.request_rows,
     "scheduled_reports": requests.scheduled_reports,
@@ -75,6 +83,7 @@ JOBS = {
     # Chat logs
     "conversation_stats": activity.conversation_stats,
     "chat_prompt_batch": activity.chat_prompt_batch,
+    "unanswered_questions": activity.unanswered_questions,
     # Uploads and quality
     "ingest_uploads": ingest.ingest_uploads,
     "upload_file_summary": ingest.upload_file_summary,

@@ -145,3 +145,45 @@ CHAT_PROMPT_BATCH_SQL = (CHAT_PROMPT_BATCH_SQL
                          .replace("$cap", _sql_text(CAPABILITIES_INSTRUCTION))
                          .replace("$data", _sql_text(DATA_INSTRUCTION))
                          .replace("$casual", _sql_text(CASUAL_INSTRUCTION)))
+
+
+ERROR_PREFIXES = ("AI API Error:", "An unexpected error occurred:")     # how failed replies begin
+
+
+def unanswered_questions(turns: DataFrame) -> DataFrame:
+    """User questions that got no reply, or only failed ones, and were not answered when asked again.
+
+    A question's replies are the assistant's messages up to the user's next one.
+    Returns conv_id, turn, user_name, sent_at, content and cause: 'error' or 'no_reply'.
+    """
+    messages = turns.dropDuplicates(["conv_id", "turn"])
+    asked = F.count_if(F.col("role") == "user").over(Window.partitionBy("conv_id").orderBy("turn"))
+    reply = F.col("role").isin(*ASSISTANT_ROLES) & F.col("content").isNotNull()
+    failed = F.lit(False)
+    for prefix in ERROR_PREFIXES:
+        failed = failed | F.startswith("content", F.lit(prefix))
+    exchanges = messages.withColumn("exchange", asked).where("exchange > 0").groupBy("conv_id", "exchange").agg(
+        F.max(F.when(F.col("role") == "user", F.struct("turn", "user_name", "sent_at", "content"))).alias("question"),
+        F.coalesce(F.bool_or(reply & ~failed), F.lit(False)).alias("answered"),
+        F.coalesce(F.bool_or(reply & failed), F.lit(False)).alias("failed"))
+    questions = exchanges.select("conv_id", "question.*", "answered", "failed").where("content is not null")
+    answered_at = F.max(F.when(F.col("answered"), F.col("turn"))).over(Window.partitionBy("conv_id", "content"))
+    return questions.withColumn("answered_at", answered_at).where(
+        "not answered and (answered_at is null or answered_at < turn)").select(
+        "conv_id", "turn", "user_name", "sent_at", "content", F.when(F.col("failed"), "error").otherwise("no_reply").alias("cause"))
+
+
+UNANSWERED_QUESTIONS_SQL = """
+WITH m AS (SELECT DISTINCT ON (conv_id, turn) * FROM chat_turns),
+q AS (SELECT m.*, lead(turn) OVER (PARTITION BY conv_id ORDER BY turn) AS next_turn FROM m WHERE role = 'user'),
+r AS (SELECT conv_id, turn, starts_with(content, 'AI API Error:') OR starts_with(content, 'An unexpected error occurred:') AS failed
+      FROM m WHERE role IN ('model', 'assistant') AND content IS NOT NULL),
+a AS (SELECT q.conv_id, q.turn, any_value(q.content) AS content, coalesce(bool_or(NOT r.failed), false) AS answered,
+             coalesce(bool_or(r.failed), false) AS failed
+      FROM q LEFT JOIN r ON r.conv_id = q.conv_id AND r.turn > q.turn AND (q.next_turn IS NULL OR r.turn < q.next_turn)
+      WHERE q.content IS NOT NULL GROUP BY 1, 2)
+SELECT q.conv_id, q.turn, q.user_name, q.sent_at, q.content, CASE WHEN a.failed THEN 'error' ELSE 'no_reply' END AS cause
+FROM q JOIN a ON a.conv_id = q.conv_id AND a.turn = q.turn
+WHERE NOT a.answered AND NOT EXISTS (SELECT 1 FROM a b WHERE b.conv_id = a.conv_id AND b.content = a.content
+                                     AND b.turn > a.turn AND b.answered)
+"""

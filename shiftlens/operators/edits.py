@@ -26,7 +26,7 @@ from shiftlens.schema import (
 TYPED_FIELD = {"bigint": "_long", "double": "_dbl", "string": "_str"}
 
 
-def _changed_cells(pairs: DataFrame, keys: Sequence[Column | str], columns: Sequence[str], old: str,
+def changed_cells(pairs: DataFrame, keys: Sequence[Column | str], columns: Sequence[str], old: str,
                    new: str) -> DataFrame:
     """Rows (*keys, column_name, old_value, new_value) for the cells of ``pairs`` that differ.
 
@@ -224,7 +224,7 @@ def diff_cells(old: DataFrame, new: DataFrame, key: str = "Row_ID",
     right = new.select(F.col(key).alias("_k2"), *[F.col(c).alias(f"n_{c}") for c in compared])
     how = "full" if include_row_changes else "inner"
     pairs = left.join(right, F.col("_k") == F.col("_k2"), how)
-    return _changed_cells(pairs, [F.coalesce("_k", "_k2").alias("row_id")], compared, "o_", "n_")
+    return changed_cells(pairs, [F.coalesce("_k", "_k2").alias("row_id")], compared, "o_", "n_")
 
 
 # Columns compared between successive deliveries of one shift record.
@@ -251,7 +251,7 @@ def correction_diffs(table: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS
              .where("_next is not null")
              .select("*", F.col("_next.entry_id").alias("new_entry_id"),
                      *(F.col(f"_next.{c}").alias(f"n_{c}") for c in columns)))
-    return _changed_cells(pairs, [*RECORD_KEY, "old_entry_id", "new_entry_id"], columns, "o_", "n_")
+    return changed_cells(pairs, [*RECORD_KEY, "old_entry_id", "new_entry_id"], columns, "o_", "n_")
 
 
 # ---- Reference SQL (DuckDB) -------------------------------------------------

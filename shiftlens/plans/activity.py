@@ -32,6 +32,11 @@ def conversation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversations.conversation_stats(read_table(spark, tables_dir, "chat_turns"))
 
 
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions to the assistant that got no answer or only an error."""
+    return conversations.unanswered_questions(read_table(spark, tables_dir, "chat_turns"))
+
+
 def chat_prompt_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intent, temperature, context and prompt for every user message.
 
