@@ -97,6 +97,7 @@ JOBS = {
     # Streaming (processes what is available, then stops; a rerun with the same --state goes on there)
     "stream_shift_upsert": streams.stream_shift_upsert,
     "stream_daily_kpis": streams.stream_daily_kpis,
+    "stream_weekly_output": streams.stream_weekly_output,
     "stream_intent_counts": streams.stream_intent_counts,
     "stream_edit_audit": streams.stream_edit_audit,
     "stream_upload_ingest": streams.stream_upload_ingest,

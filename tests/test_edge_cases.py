@@ -10,9 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from support import data_dir
 from shiftlens.functions.columns import classify_intent, fmt_plain
-from shiftlens.operators import edits, filters, kpis, narrative, rankings, rollups, trends
+from shiftlens.operators import edits, filters, kpis, narrative, rankings, record_versions, rollups, trends
 from shiftlens.sources.production_csv import load_production
+from shiftlens.sources.tables import read_table
 
 # Made-up production rows: tokens None, N/A and empty for missing reasons, a
 # missing operator and waste, an idle shift, a quoted name with a comma.
@@ -212,3 +214,12 @@ def test_strict_load_fails_on_a_bad_date_and_lenient_load_nulls_it(spark):
     rows = load_production(spark, folder, lenient=True).orderBy("Row_ID").collect()
     assert [r.Date for r in rows] == [dt.datetime(2025, 11, 2), None]
     assert [r.Actual_Production_Units for r in rows] == [150, 7]
+
+
+def test_curating_again_changes_nothing_and_equal_snapshots_do_not_differ(spark):
+    rows, catalog = (read_table(spark, data_dir("odd"), name) for name in ("shift_output", "product_catalog"))
+    once = record_versions.curated_records(rows, catalog)
+    twice = record_versions.curated_records(once, catalog)
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    state = record_versions.snapshot(rows)
+    assert record_versions.snapshot_diff(state, state).isEmpty()
