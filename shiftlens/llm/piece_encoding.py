@@ -7,8 +7,8 @@ the one that can follow the last token before it.  Two tokens can follow each
 other if merging their joint text gives just these two.  From the end of the
 text, the stored tokens lead back to its beginning.
 
-Pieces never run over the start of a word, so every distinct word is encoded
-once per worker and its packed ids are reused.
+Texts are cut wherever no piece can run over the cut, such as before words.
+Every distinct part is encoded once per worker and its packed ids are reused.
 """
 
 from __future__ import annotations
@@ -28,11 +28,20 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"    # stands for a blank inside pieces
 
+# Ways to cut a text into parts, and what a piece over such a cut looks like: between letters
+# and other characters and before blanks, before blanks only, or not at all.
+_LETTER, _OTHER = "[^\\W\\d_¹²³]", f"(?:[^\\w{BLANK}]|[\\d_¹²³])"
+PARTS = (
+    (f"[^{BLANK}]{BLANK}|{_LETTER}{_OTHER}|{_OTHER}{_LETTER}", f"{BLANK}*{_LETTER}+|{BLANK}*{_OTHER}+|{BLANK}+"),
+    (f"[^{BLANK}]{BLANK}", f"{BLANK}*[^{BLANK}]+|{BLANK}+"),
+    ("(?!)", "(?s).+"),
+)
+
 NEVER = float("-inf")     # score of pairs that are no piece
 
 # Characters of a text encoded at once, and words and pairs of tokens a worker remembers.
 PART_CHARS = 1 << 20
-REMEMBERED = 150_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 
 
@@ -56,11 +65,11 @@ class PieceCoder:
             merges = self._merges(piece)
             if merges[1][-1] == piece:      # others are never the result of merges
                 self.merges[piece] = merges
-                self.pieces.add_word(piece, piece)
+                self.pieces.add_word(piece, (len(piece), piece))
         self.pieces.make_automaton()
-        # If a piece could run over the start of a word, texts would have to be encoded in one go.
+        # A text may be cut wherever no piece runs over the cut: the finest parts are met again most often.
+        self.word = re.compile(next(parts for cut, parts in PARTS if not any(re.search(cut, p) for p in self.scores)))
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.scores)
-        self.word = re.compile(r"(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.start = None if crossing else re.compile(f"(?<=[^{BLANK}]){BLANK}")
 
     def _merges(self, text: str) -> tuple[list[float], list[str], list[str]]:
@@ -105,10 +114,10 @@ class PieceCoder:
         done, follows = -1, self.follows
         if len(follows) > REMEMBERED:
             follows.clear()
-        for end, piece in self.pieces.iter(text):
+        for end, (length, piece) in self.pieces.iter(text):
             if end == done:
                 continue
-            begin = end - len(piece)
+            begin = end - length
             if begin >= 0:
                 pair = last[begin], piece
                 fits = follows.get(pair)
