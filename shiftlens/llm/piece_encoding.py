@@ -59,13 +59,16 @@ class PieceCoder:
                                           or self.model.is_unknown(i) or self.model.is_unused(i))]
         self.scores = {names[i]: self.model.get_score(i) for i in plain}
         self.ids = {names[i]: np.uint32(i).tobytes() for i in plain}
-        self.merges, self.follows, self.words = {}, {}, {}
+        self.merges, self.words = {}, {}
+        # For every piece, the tokens before it that were tested, and how many in all.
+        self.follows, self.tested = {}, 0
         self.pieces = ahocorasick.Automaton()
         for piece in self.scores:
             merges = self._merges(piece)
             if merges[1][-1] == piece:      # others are never the result of merges
                 self.merges[piece] = merges
-                self.pieces.add_word(piece, (len(piece), piece))
+                self.follows[piece] = {}
+                self.pieces.add_word(piece, (len(piece), piece, self.follows[piece]))
         self.pieces.make_automaton()
         # A text may be cut wherever no piece runs over the cut: the finest parts are met again most often.
         self.word = re.compile(next(parts for cut, parts in PARTS if not any(re.search(cut, p) for p in self.scores)))
@@ -111,20 +114,25 @@ class PieceCoder:
     def tokens(self, text: str) -> list[str]:
         """The tokens of ``text``; characters without a piece are tokens of their own."""
         last = list(text)       # last[i]: the last token of the text up to and with character i
-        done, follows = -1, self.follows
-        if len(follows) > REMEMBERED:
-            follows.clear()
-        for end, (length, piece) in self.pieces.iter(text):
+        done = -1
+        if self.tested > REMEMBERED:
+            self.tested = 0
+            for known in self.follows.values():
+                known.clear()
+        for end, (length, piece, known) in self.pieces.iter(text):
             if end == done:
                 continue
             begin = end - length
             if begin >= 0:
-                pair = last[begin], piece
-                fits = follows.get(pair)
-                if fits is None:
-                    fits = follows[pair] = self._can_follow(piece, pair[0])
-                if not fits:
-                    continue
+                after = last[begin]
+                if after in known:
+                    if not known[after]:
+                        continue
+                else:
+                    self.tested += 1
+                    fits = known[after] = self._can_follow(piece, after)
+                    if not fits:
+                        continue
             last[end], done = piece, end
         found, end = [], len(text) - 1
         while end >= 0:
