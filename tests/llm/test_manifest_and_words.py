@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shiftlens.llm import merkle_manifest, piece_encoding, spelling_variants
+from shiftlens.llm import merkle_manifest, piece_encoding, spelling_variants, url_reputation
 
 MODEL = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string, leaf string, tree string"
@@ -142,3 +142,11 @@ def test_spelling_forms_match_all_pairs(spark):
         assert got[word].root == root
     assert sum(f is not None for f in form.values()) > 20
     assert spelling_variants.spelling_forms(spelling_variants.document_words(docs.where("false"))).count() == 0
+
+
+@pytest.mark.parametrize("labelled", [[], [(1, 1), (2, 0)]])
+def test_every_page_is_judged_with_few_or_no_labels(spark, labelled):
+    pages = spark.createDataFrame([(1, "http://a.net/x"), (2, "http://b.net/y"), (3, None)], "page_id long, url string")
+    outcomes = spark.createDataFrame(labelled, "page_id long, bad int")
+    assert [r.verdict for r in url_reputation.judge_pages(pages, outcomes).collect()] == ["allow"] * 3
+    assert url_reputation.judge_pages(pages.where("false"), outcomes).count() == 0
