@@ -8,8 +8,10 @@ into classes of equal content from the phrase starts:
 * A window that starts at a phrase start and occurs elsewhere is repeated.  If
   two neighbouring phrase starts both are, so is all text between them.
 * Between a repeated and an unrepeated start a match begins or ends.  Such
-  phrases, and all phrases that continue like them, are parsed again with more
-  frequent triggers, in the last pass at every byte.
+  phrases, and the phrases that continue like them, are parsed again with more
+  frequent triggers, in the last pass at every byte.  Of phrases that are
+  repeated with all that follows within the match length, one stands for all
+  its copies, so this work grows with the distinct text, not with the copies.
 
 Full suffix order is not needed for matches of one fixed length: windows equal
 to that depth are neighbours in suffix order, and equal fingerprints name the
@@ -101,9 +103,9 @@ def _shared_parts(length: int) -> Callable:
 
 
 def _phrase_starts(length: int, rate: int, reach: int, again: bool) -> Callable:
-    """Rows (doc_id, at, gap, right, window) for the phrase starts in the listed ranges.
+    """Rows (doc_id, at, gap, known, right, window) for the phrase starts in the listed ranges.
 
-    ``gap`` is the distance to the start before it in the range, ``window`` the
+    ``known`` marks phrases in ranges of which all bytes are known to be repeated.  ``gap`` is the distance to the start before it in the range, ``window`` the
     hash of the match length from here, and ``right`` that of the part which
     every match beginning since the last start shares.  When phrases are parsed
     ``again``, the ranges end at phrase starts, which stay so.
@@ -113,12 +115,17 @@ def _phrase_starts(length: int, rate: int, reach: int, again: bool) -> Callable:
         for batch in batches:
             for first_row, data, offsets in text_chunks(batch.column(1)):
                 codes, n = RunningHash(byte_codes(data)), len(data)
-                edges = np.zeros(n + 1, np.int64)
+                edges, sure = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
                 for r in range(len(offsets) - 1):
                     ranges = batch.column(2)[first_row + r].values
-                    np.add.at(edges, offsets[r] + ranges.field(0).to_numpy(), 1)
-                    np.add.at(edges, np.minimum(offsets[r] + ranges.field(1).to_numpy() + 1, offsets[r + 1]), -1)
-                inside = np.cumsum(edges)[:n] > 0
+                    first, last = (offsets[r] + ranges.field(k).to_numpy() for k in (0, 1))
+                    np.add.at(edges, first, 1)
+                    np.add.at(edges, np.minimum(last + 1, offsets[r + 1]), -1)
+                    if again:
+                        copied = ranges.field(2).to_numpy(zero_copy_only=False)
+                        np.add.at(sure, first[copied] + 1, 1)
+                        np.add.at(sure, last[copied] + 1, -1)
+                inside, known = np.cumsum(edges)[:n] > 0, np.cumsum(sure)[:n] > 0
                 every = np.arange(n)
                 triggers = codes.of(every, np.minimum(every + TRIGGER_BYTES, n))
                 begins = triggers % np.uint64(rate) == 0
@@ -140,7 +147,8 @@ def _phrase_starts(length: int, rate: int, reach: int, again: bool) -> Callable:
                                  for k in (length - reach, length))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first_row + row)), pa.array((at - offsets[row]).astype(np.int32)),
-                     pa.array(gap.astype(np.int32)), right, window], names=["doc_id", "at", "gap", "right", "window"])
+                     pa.array(gap.astype(np.int32)), pa.array(known[at]), right, window],
+                    names=["doc_id", "at", "gap", "known", "right", "window"])
 
     return run
 
@@ -184,6 +192,13 @@ def _marked(rows: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
     return rows.join(keys.withColumn(mark, F.lit(True)), key, "left").withColumn(mark, F.coalesce(mark, F.lit(False)))
 
 
+def _one_of_copies(phrases: DataFrame) -> DataFrame:
+    """One phrase (doc_id, begin, at, inside) of all with equal ``copies``."""
+    first = phrases.groupBy("copies").agg(F.min(F.xxhash64("doc_id", "at")).alias("first"))
+    return phrases.join(first, "copies").where(F.xxhash64("doc_id", "at") == F.col("first")).select(
+        "doc_id", "begin", "at", "inside")
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) all bytes in strings of ``length`` bytes that start twice or more.
 
@@ -205,29 +220,35 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
 
     found = None
     for rate, reach in PASSES:
-        starts = source.mapInArrow(
-            _phrase_starts(length, rate, reach, found is not None), "doc_id long, at int, gap int, right long, window long")
-        starts = stage(starts if reach else starts.select("doc_id", "at", "window"), "phrase_starts")
-        rows = _marked(starts, _repeated(starts, "window"), "window", "repeated")
-        if reach:
-            # Both ends of a phrase are repeated; a range's first start has no phrase before it.
-            order = Window.partitionBy("doc_id").orderBy("at")
-            joined = F.lag("at").over(order) == F.col("at") - F.col("gap")
-            inside = F.col("repeated") & F.lag("repeated").over(order) & joined
-            rows = stage(rows.select("doc_id", "at", "gap", "right", "repeated",
-                                     F.coalesce(inside, F.lit(False)).alias("inside")), "phrases")
-        repeated = rows.where("repeated").select("doc_id", "at")
-        found = repeated if found is None else found.unionByName(repeated)
+        starts = source.mapInArrow(_phrase_starts(length, rate, reach, found is not None),
+                                   "doc_id long, at int, gap int, known boolean, right long, window long")
+        starts = stage(starts if reach else starts.select("doc_id", "at", "known", "window"), "phrase_starts")
+        again = _repeated(starts, "window")
         if not reach:
+            found = found.unionByName(starts.where("not known").join(again, "window", "left_semi").select("doc_id", "at"))
             break
+        # Both ends of a phrase are repeated; a range's first start has no phrase before it.
+        order = Window.partitionBy("doc_id").orderBy("at")
+        joined = F.lag("at").over(order) == F.col("at") - F.col("gap")
+        inside = F.col("known") | (F.col("repeated") & F.lag("repeated").over(order) & joined)
+        # Equal for phrases that are equal together with the match length after them.
+        copies = F.when(joined, F.xxhash64("gap", F.lag("window").over(order), "window")).otherwise(F.xxhash64("doc_id", "at"))
+        rows = stage(_marked(starts, again, "window", "repeated").select(
+            "doc_id", "at", "gap", "right", "repeated", F.coalesce(inside, F.lit(False)).alias("inside"),
+            copies.alias("copies")), "phrases")
+        repeated = rows.where("repeated").select("doc_id", "at")
+        found = repeated if found is None else found.unionByName(repeated)
         rows = rows.where("gap > 1 and right is not null")
         # A match can begin or end in a phrase only if its continuation occurs again.
         # The keys are stored, so that Spark can split a key that many phrases share.
         edges = rows.join(stage(_repeated(rows, "right"), "repeated_phrases"), "right", "left_semi").where(~F.col("inside"))
         edges = stage(edges.select("right").distinct(), "edge_phrases")
-        begin = F.greatest(F.col("at") - F.col("gap"), F.lit(0)).alias("begin")
-        ranges = stage(rows.join(edges, "right", "left_semi").groupBy("doc_id").agg(
-            F.collect_list(F.struct(begin, F.col("at").alias("end"))).alias("ranges")), "phrase_ranges")
+        near = rows.join(edges, "right", "left_semi").withColumn("begin", F.greatest(F.col("at") - F.col("gap"), F.lit(0)))
+        # Where all is repeated nothing is left to find, and one phrase shows its copies' text to the others.
+        one = _one_of_copies(near.where("inside"))
+        near = near.where(~F.col("inside")).select("doc_id", "begin", "at", "inside").unionByName(one)
+        ranges = stage(near.groupBy("doc_id").agg(F.collect_list(
+            F.struct("begin", F.col("at").alias("end"), F.col("inside").alias("known"))).alias("ranges")), "phrase_ranges")
         source = shared.select("doc_id", "data").join(ranges, "doc_id").select("doc_id", "data", "ranges")
 
     windows = stage(found.groupBy("doc_id").agg(F.collect_set("at").alias("starts")), "repeated_windows")
