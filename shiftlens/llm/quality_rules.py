@@ -40,26 +40,19 @@ def _let(value: Column, body) -> Column:
 def repeated_phrase_words(words: Column) -> Column:
     """Words inside three-word phrases that occur at least twice in the array ``words``.
 
-    Phrases get 64-bit fingerprints.  Sorting their upper bits with the place
-    in the lower 30 brings equal phrases together without comparing strings.
+    Phrases get 64-bit fingerprints.  Sorted with their places, equal ones are
+    neighbours, so no strings are compared.
     """
     def marked(codes: Column) -> Column:
-        place = F.lit((1 << 30) - 1).cast("long")
-        packed = F.sort_array(F.transform(codes, lambda c, i: c.bitwiseAND(F.lit(~((1 << 30) - 1)).cast("long"))
-                                          .bitwiseOR(i.cast("long"))))
-
-        def at(order: Column, k: Column) -> Column:
-            return F.get(codes, F.get(order, k).bitwiseAND(place).cast("int"))
+        placed = F.sort_array(F.transform(codes, lambda c, i: F.struct(c.alias("code"), i.alias("place"))))
 
         def again(order: Column, x: Column, k: Column) -> Column:
-            own = F.get(codes, x.bitwiseAND(place).cast("int"))
-            near = [F.coalesce((F.shiftright(F.get(order, j), 30) == F.shiftright(x, 30)) & (at(order, j) == own),
-                               F.lit(False)) for j in (k - 1, k + 1)]
+            near = [F.coalesce(F.get(order, j)["code"] == x["code"], F.lit(False)) for j in (k - 1, k + 1)]
             return near[0] | near[1]
 
-        return _let(packed, lambda order: F.size(F.array_distinct(F.flatten(F.transform(
+        return _let(placed, lambda order: F.size(F.array_distinct(F.flatten(F.transform(
             F.filter(order, lambda x, k: again(order, x, k)),
-            lambda x: F.array(*(x.bitwiseAND(place) + j for j in range(PHRASE_WORDS))))))))
+            lambda x: F.array(*(x["place"] + j for j in range(PHRASE_WORDS))))))))
 
     phrases = F.transform(F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS), lambda i: F.xxhash64(
         *(F.get(words, i + j) for j in range(PHRASE_WORDS))))
