@@ -1,32 +1,32 @@
-"""Sums over blocks of days, from which any selection of production rows is quickly summed.
+"""Sums per day and over blocks of days, from which any selection of production rows is quickly summed.
 
-A day lies in one block of 1, one of 2, one of 4 days, and so on.  A range of
-days is made up of few such blocks, at most two of each length, so a year takes
-about a dozen joined blocks instead of 365 days.  Blocks are kept per plant and
-for all plants together, by shift, product and downtime reason; one block has at
-most as many rows as these have combinations, however many records it covers.
+Each selection meets the smallest sums that tell its rows apart.  If it names
+neither products nor operators, these are sums by shift and downtime reason, of
+which a plant has few a day however many records it has.  Selections by product
+are joined by product and day, those by operator by operator.
 
-Operators are many, and sums by operator would be hardly fewer than the
-records.  Selections that name operators are therefore joined by operator with
-daily sums.
+Selections over all plants take their sums by shift and reason from blocks of 1,
+2, 4 days, and so on.  A range of days is made up of few such blocks, at most two
+of each length, so a year takes about a dozen joined blocks instead of 365 days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import measure_sums
-from shiftlens.operators.requests import LIST_COLUMNS, list_admits
+from shiftlens.operators.requests import LIST_COLUMNS, UNDATED, list_admits
 from shiftlens.schema import MEASURE_ALIASES
 from shiftlens.sources.tables import stored
 
 DIMENSIONS = ("Shift", "Product_Name", "Downtime_Reason")
 SUMS = ("rows", *MEASURE_ALIASES)
-EVERY_PLANT = "*"
 
 # The block that holds all days and the undated rows, for selections without a range.
 WHOLE = -1
@@ -34,10 +34,12 @@ WHOLE = -1
 
 @dataclass(frozen=True)
 class DaySums:
-    """Stored sums of production rows: per block of days, and per operator and day."""
+    """Stored sums of production rows: per plant and day by all dimensions and by few, and of all plants per block of days."""
 
+    daily: DataFrame
+    plant_days: DataFrame
+    every_day: DataFrame
     blocks: DataFrame
-    by_operator: DataFrame
     levels: int
 
 
@@ -50,26 +52,40 @@ def _number(day: Column) -> Column:
     return F.unix_date(day)
 
 
-def _plant(plant: Column) -> Column:
-    return F.coalesce(F.concat(F.lit("="), plant), F.lit(EVERY_PLANT))
+def _day(day: dt.date | None) -> Column:
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def _whole() -> Column:
+    return F.array(F.struct(F.lit(WHOLE).alias("level"), F.lit(0).cast("bigint").alias("block")))
+
+
+def _lists(*columns: str) -> Column:
+    """Whether a selection's lists for ``columns`` admit a row."""
+    admitted = F.lit(True)
+    for values, column in LIST_COLUMNS:
+        if column in columns:
+            admitted = admitted & list_admits(F.col(values), F.col(column))
+    return admitted
 
 
 def day_sums(rows: DataFrame) -> DaySums:
-    """Sum ``rows`` per block of days and per operator, and store the sums."""
-    daily = rows.groupBy("plant_id", F.to_date("Date").alias("day"), "Machine_Operator_ID", *DIMENSIONS).agg(
+    """Sum ``rows`` per plant and day and for all plants per block of days, and store the sums."""
+    daily = rows.groupBy("plant_id", F.to_date("Date").alias("first_day"), "Machine_Operator_ID", *DIMENSIONS).agg(
         F.count(F.lit(1)).alias("rows"), *measure_sums(MEASURE_ALIASES))
-    daily = stored(daily.withColumn("first_day", F.col("day")).withColumn("last_day", F.col("day")), "daily_sums")
-    span = daily.agg(F.date_diff(F.max("day"), F.min("day")).alias("days")).first()["days"] or 0
+    daily = stored(daily.withColumn("last_day", F.col("first_day")).withColumn(
+        "day", F.coalesce("first_day", _day(UNDATED))), "daily_sums")
+    span = daily.agg(F.date_diff(F.max("first_day"), F.min("first_day")).alias("days")).first()["days"] or 0
     levels = span.bit_length() + 1
 
-    plant_days = _added(daily, "plant_id", "day", *DIMENSIONS)
+    plant_days = stored(_added(daily, "plant_id", "day", "Shift", "Downtime_Reason"), "plant_days")
+    every_day = stored(_added(daily, "day", *DIMENSIONS), "every_day")
     sizes = F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), lambda level: F.struct(
         level.alias("level"), F.floor(_number(F.col("day")) / F.pow(F.lit(2), level)).alias("block")))
-    whole = F.array(F.struct(F.lit(WHOLE).alias("level"), F.lit(0).cast("bigint").alias("block")))
-    placed = plant_days.withColumn("at", F.explode(F.concat(whole, F.when(F.col("day").isNotNull(), sizes).otherwise(F.array()))))
-    plants = stored(_added(placed, _plant(F.col("plant_id")).alias("plant"), "at.level", "at.block", *DIMENSIONS), "plant_blocks")
-    every = _added(plants, F.lit(EVERY_PLANT).alias("plant"), "level", "block", *DIMENSIONS)
-    return DaySums(stored(plants.unionByName(every), "day_blocks"), daily, levels)
+    placed = _added(plant_days, "day", "Shift", "Downtime_Reason").withColumn("at", F.explode(
+        F.concat(_whole(), F.when(F.col("first_day").isNotNull(), sizes).otherwise(F.array()))))
+    blocks = stored(_added(placed, "at.level", "at.block", "Shift", "Downtime_Reason"), "day_blocks")
+    return DaySums(daily, plant_days, every_day, blocks, levels)
 
 
 def covering_blocks(start: Column, end: Column, levels: int) -> Column:
@@ -97,30 +113,41 @@ def selection_sums(sums: DaySums, selections: DataFrame, key: Sequence[str], by:
     operators and reasons, as saved report requests do.  Selections without
     rows are left out.
     """
-    wanted = selections.select(F.struct(*key).alias("key"), "start_date", "end_date", *(c for c, _ in LIST_COLUMNS),
-                               _plant(F.col("plant_id")).alias("of_plant"))
+    wanted = selections.select(F.struct(*key).alias("key"), F.col("plant_id").alias("of_plant"), "start_date", "end_date",
+                               *(c for c, _ in LIST_COLUMNS))
     ranged = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    lists = F.lit(True)
-    for values, column in LIST_COLUMNS:
-        if column != "Machine_Operator_ID":
-            lists = lists & list_admits(F.col(values), F.col(column))
-
-    first, last = sums.by_operator.agg(F.min("day"), F.max("day")).first()
-    start, end = F.greatest("start_date", F.lit(first).cast("date")), F.least("end_date", F.lit(last).cast("date"))
-    whole = F.array(F.struct(F.lit(WHOLE).alias("level"), F.lit(0).cast("bigint").alias("block")))
-    covered = F.when(~ranged, whole).when(start <= end, covering_blocks(start, end, sums.levels))
-    blocks = wanted.where("operators is null").withColumn("at", F.explode(covered)).join(
-        sums.blocks, (F.col("of_plant") == F.col("plant")) & (F.col("at.level") == F.col("level"))
-        & (F.col("at.block") == F.col("block"))).where(lists)
-
+    first, last = (_day(d) for d in sums.daily.agg(F.min("first_day"), F.max("first_day")).first())
+    start, end = F.greatest("start_date", first), F.least("end_date", last)
+    # Without a range, a selection takes all days and the undated rows.
+    days = F.when(~ranged, F.concat(F.coalesce(F.sequence(first, last), F.array().cast("array<date>")), F.array(_day(UNDATED)))) \
+        .when(start <= end, F.sequence(start, end))
+
+    def joined(chosen: DataFrame, every_plant: DataFrame, same: Column, lists: Column) -> list[DataFrame]:
+        """The sums that the chosen selections select, those of one plant and those of all plants."""
+        columns = ["key", *by, *SUMS, "first_day", "last_day"]
+        own = chosen.where("of_plant is not null").join(
+            sums.daily, (F.col("of_plant") == F.col("plant_id")) & same).where(lists).select(*columns)
+        return [own, chosen.where("of_plant is null").join(every_plant, same).where(lists).select(*columns)]
+
+    on_day = F.col("on") == F.col("day")
     named = wanted.withColumn("operator", F.explode(F.array_distinct("operators")))
-    days = sums.by_operator.where(F.lit(True))
-    in_range = ~ranged | F.coalesce(F.col("day").between(F.col("start_date"), F.col("end_date")), F.lit(False))
-    same = F.col("operator").eqNullSafe(F.col("Machine_Operator_ID"))
-    one = named.where(F.col("of_plant") != EVERY_PLANT).join(
-        days, same & (F.col("of_plant") == _plant(F.col("plant_id"))) & in_range & lists)
-    every = named.where(F.col("of_plant") == EVERY_PLANT).join(days, same & in_range & lists)
-
-    columns = ["key", *DIMENSIONS, *SUMS, "first_day", "last_day"]
-    found = blocks.select(*columns).unionByName(one.select(*columns)).unionByName(every.select(*columns))
-    return _added(found, "key", *by).select("key.*", *by, *SUMS, "first_day", "last_day")
+    in_range = ~ranged | F.coalesce(F.col("first_day").between(F.col("start_date"), F.col("end_date")), F.lit(False))
+    found = joined(named, sums.daily, F.col("operator").eqNullSafe(F.col("Machine_Operator_ID")) & in_range, _lists(*DIMENSIONS))
+
+    others = wanted.where("operators is null")
+    of_product = others.withColumn("product", F.explode(F.array_distinct("products"))).withColumn("on", F.explode(days))
+    found += joined(of_product, sums.every_day, on_day & F.col("product").eqNullSafe(F.col("Product_Name")),
+                    _lists("Shift", "Downtime_Reason"))
+
+    others = others.where("products is null")
+    if "Product_Name" in by:
+        found += joined(others.withColumn("on", F.explode(days)), sums.every_day, on_day, _lists("Shift", "Downtime_Reason"))
+    else:
+        covered = F.when(~ranged, _whole()).when(start <= end, covering_blocks(start, end, sums.levels))
+        own = others.where("of_plant is not null").withColumn("on", F.explode(days)).join(
+            sums.plant_days, (F.col("of_plant") == F.col("plant_id")) & on_day)
+        every = others.where("of_plant is null").withColumn("at", F.explode(covered)).join(
+            sums.blocks, (F.col("at.level") == F.col("level")) & (F.col("at.block") == F.col("block")))
+        found += [pairs.where(_lists("Shift", "Downtime_Reason")).select("key", *by, *SUMS, "first_day", "last_day")
+                  for pairs in (own, every)]
+    return _added(reduce(DataFrame.unionByName, found), "key", *by).select("key.*", *by, *SUMS, "first_day", "last_day")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlens.operators.day_blocks import covering_blocks
+from shiftlens.operators.day_blocks import covering_blocks, day_sums
+from shiftlens.schema import MEASURE_ALIASES
+from shiftlens.sources import tables
 
 
 def test_blocks_cover_every_range_once_and_are_few(spark):
@@ -19,3 +22,19 @@ def test_blocks_cover_every_range_once_and_are_few(spark):
         begin = (row.a - dt.date(1970, 1, 1)).days
         assert sorted(days) == list(range(begin, begin + (row.b - row.a).days + 1))
         assert len(row.blocks) <= 2 * 11
+
+
+def test_sums_take_little_more_room_than_the_records(spark):
+    rows = spark.range(4000).select(
+        F.format_string("P%s", F.col("id") % 20).alias("plant_id"), F.format_string("O%s", F.col("id") % 7).alias("Machine_Operator_ID"),
+        F.expr("timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, cast(id div 40 as int))").alias("Date"),
+        F.lit("Day").alias("Shift"), F.format_string("Crisps %s", F.col("id") % 40).alias("Product_Name"),
+        F.lit(None).cast("string").alias("Downtime_Reason"), *(F.lit(1).alias(c) for c in MEASURE_ALIASES.values()))
+    stored = [table.count() for table in vars(day_sums(rows)).values() if isinstance(table, DataFrame)]
+    assert max(stored) <= 4000 and sum(stored) <= 3 * 4000
+
+
+def test_results_of_many_requests_are_written_by_many_tasks(spark, tmp_path):
+    tables.write_per_request(spark.range(60).select(F.col("id").alias("request_id"), F.lit(1).alias("rows")), str(tmp_path / "results"))
+    written = [file.name.split("-")[1] for file in tmp_path.glob("results/request_id=*/part-*.parquet")]
+    assert len(written) == 60 and len(set(written)) > 1
