@@ -1,53 +1,21 @@
 """Weekly output from a stream of records, with corrections taken into account.
 
 A correction replaces figures that were counted before, so sums alone are not
-enough to go on from.  For every line and week the stream keeps the newest
-version of each record; when one arrives or is replaced, the line's figures for
-that week are written anew.  A week of a line has a few dozen records, however
-long the stream runs.
+enough to go on from.  The newest version of each record is stored; when one
+arrives or is replaced, the figures of its line for that week are written anew.
+A week of a line has a few dozen records, however long the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shiftlens.functions.columns import week_end
 from shiftlens.schema import ACTUAL, PLANNED
-from shiftlens.session import DEFAULT_CONF
-from shiftlens.streaming.common import read_latest, run_available, write_epoch
+from shiftlens.streaming.common import read_latest, run_available, staged, with_earlier, write_epoch
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
 LINE_WEEK = ("plant_id", "Line_ID", "week_end")
-FIGURES = "plant_id string, Line_ID string, week_end date, records long, actual long, planned long"
-VERSIONS = "record array<string>, loaded array<bigint>, entry array<bigint>, actual array<bigint>, planned array<bigint>"
-
-
-class NewestVersions(StatefulProcessor):
-    """Keeps the newest version of each record of a line's week and returns the week's figures."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getValueState("versions", VERSIONS)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        newest = {}
-        if self.versions.exists():
-            newest = {record: own for record, *own in zip(*self.versions.get())}
-        for batch in rows:
-            for record, *own in zip(*(batch[c].tolist() for c in ("record", "loaded", "entry_id", "actual", "planned"))):
-                if record not in newest or own[:2] > list(newest[record][:2]):
-                    newest[record] = own
-        columns = list(zip(*newest.values()))
-        self.versions.update((list(newest), *map(list, columns)))
-        yield pd.DataFrame({**{c: [k] for c, k in zip(LINE_WEEK, key)}, "records": [len(newest)],
-                            "actual": [sum(columns[2])], "planned": [sum(columns[3])]})
-
-    def close(self) -> None:
-        pass
 
 
 def weekly_output(records: DataFrame, out_dir: str) -> None:
@@ -56,18 +24,21 @@ def weekly_output(records: DataFrame, out_dir: str) -> None:
     A record is a plant, line, day and shift, or a single delivery if the shift
     is null; rows without a Date are left out.
     """
-    # Only this state store can hold the processor's state; running queries keep theirs.
-    records.sparkSession.conf.set(STORE, DEFAULT_CONF[STORE])
     day = F.to_date("Date")
     versions = records.where("Date is not null").select(
-        "plant_id", "Line_ID", week_end(day).alias("week_end"), "entry_id",
+        "plant_id", "Line_ID", week_end(day).alias("week_end"),
         F.concat_ws(" ", day, F.coalesce(F.concat(F.lit("="), F.col("Shift")), F.col("entry_id").cast("string"))).alias("record"),
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"),
-        *(F.coalesce(F.col(c), F.lit(0)).alias(name) for c, name in ((ACTUAL, "actual"), (PLANNED, "planned"))))
-    figures = versions.groupBy(*LINE_WEEK).transformWithStateInPandas(
-        NewestVersions(), outputStructType=FIGURES, outputMode="Update", timeMode="None")
-    run_available(figures.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: write_epoch(df, f"{out_dir}/line_weeks", epoch)), f"{out_dir}/_checkpoints/line_weeks")
+        F.struct("loaded_at", "entry_id", *(F.coalesce(F.col(c), F.lit(0)).alias(name)
+                                            for c, name in ((ACTUAL, "actual"), (PLANNED, "planned")))).alias("version"))
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        known = with_earlier(batch, f"{out_dir}/versions", epoch, LINE_WEEK)
+        newest = staged(known.groupBy(*LINE_WEEK, "record").agg(F.max("version").alias("version")), f"{out_dir}/versions", epoch)
+        figures = newest.groupBy(*LINE_WEEK).agg(F.count(F.lit(1)).alias("records"), F.sum("version.actual").alias("actual"),
+                                                 F.sum("version.planned").alias("planned"))
+        write_epoch(figures, f"{out_dir}/line_weeks", epoch)
+
+    run_available(versions.writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/versions")
 
 
 def current_weekly_output(spark, out_dir: str) -> DataFrame:
