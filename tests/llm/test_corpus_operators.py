@@ -13,6 +13,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -277,6 +278,27 @@ def test_lines_with_one_long_word_changed_are_similar(spark):
     assert len(rows) > 100 and all(got[i].n_removed == (i >= 100) for i, _ in rows)
 
 
+def test_only_lines_with_enough_characters_in_common_are_compared_further():
+    def common(x, y):
+        row = [0] * (len(y) + 1)
+        for c in x:
+            before, row = row, [0]
+            for j, d in enumerate(y):
+                row.append(before[j] + 1 if c == d else max(before[j + 1], row[j]))
+        return row[-1]
+
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdé😀 ", k=rng.randint(1, 150))) for _ in range(40)]
+    pairs = [(a, b, texts[a], texts[b], rng.randint(0, 90)) for a in range(20) for b in range(20, 40)]
+    columns = [pa.array(values) for values in zip(*pairs)]
+    columns[4] = columns[4].cast(pa.int32())
+    batch = pa.RecordBatch.from_arrays(columns, names=["a", "b", "x", "y", "most"])
+    got = [tuple(row.values()) for out in fuzzy_lines._in_common([batch]) for row in out.to_pylist()]
+    expected = [(*pair, common(*pair[2:4])) for pair in pairs]
+    assert got == [row for row in expected if max(len(row[2]), len(row[3])) - row[5] <= row[4]]
+    assert 0 < len(got) < len(pairs)
+
+
 def test_lines_of_other_numbers_stay(spark):
     # Made-up numbers.
     rows = [(1, "4821 7730 1196"), (2, "9354 2208 6471"), (3, "4821 7730 1197"), (4, "9354  2208 6471")]
