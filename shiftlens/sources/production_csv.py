@@ -1,15 +1,9 @@
 """Loading production CSV files: each by its own header, typed, with dense row ids.
 
-Large files are read by many tasks.  A line break may lie inside a quoted
-field, so a task that begins in the middle of a file cannot tell by itself
-where records begin.  The number of quotes before a line can: a record begins
-only after an even number.  Quotes are counted per block of a file, the counts
-of earlier blocks are added, and only lines that open or continue a quoted
-field are put together again; all others are records as they stand.
-
 Every field is text first.  The missing-value tokens become null, quoted or
 not, and only then are values cast, so ``None`` never becomes a downtime reason
-and ``150.0`` loads into an integer column.
+and ``150.0`` loads into an integer column.  Row ids come from the numbers of
+the records in their files, so no row is sorted.
 """
 
 from __future__ import annotations
@@ -17,56 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftlens.operators.indexing import with_row_index
 from shiftlens.schema import MISSING_TOKENS, SHIFT_OUTPUT_SCHEMA
+from shiftlens.sources.csv_records import csv_records
 from shiftlens.sources.tables import stored
 
 PRODUCTION_TYPES = {f.name: f.dataType.simpleString() for f in SHIFT_OUTPUT_SCHEMA}
 FIELD_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+KINDS = {"timestamp_ntz": "date", "bigint": "whole number", "double": "number"}
 BYTE_ORDER_MARK = "﻿"
 
-# Where a record begins: its file, the block of the file, and the line within that block.
-POSITION = ("file", "block", "line")
-
-
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all files at ``path`` (a file, folder or pattern) as text.
-
-    Returns file, block, line and text, of which the first three order the
-    records within and across files.  Blank lines between records are left out.
-    A file that ends inside a quoted field fails the job.
-    """
-    read = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
-    lines = stored(read.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), F.col("value").alias("text"),
-        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes")), "csv_lines")
-
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")).select(
-        "file", "block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"),
-        F.sum("quotes").over(Window.partitionBy("file")).alias("quotes_in_file"))
-    unclosed = F.raise_error(F.concat(F.lit("the file ends inside a quoted field: "), F.col("file"))).cast("bigint")
-    blocks = stored(blocks.select("file", "block", F.when(F.col("quotes_in_file") % 2 == 0, F.col("quotes_before"))
-                                  .otherwise(unclosed).alias("quotes_before")), "csv_blocks")
-
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    lines = lines.join(blocks, ["file", "block"]).withColumn(
-        "inside", (F.col("quotes_before") + F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 1)
-    opens, whole = ~F.col("inside"), ~F.col("inside") & (F.col("quotes") % 2 == 0)
-    records = lines.where(whole & (F.trim(F.replace("text", F.lit("\r"))) != "")).select(*POSITION, "text")
-
-    # Parts of records of several lines belong to the last line that opened one, maybe in an earlier block.
-    parts = stored(lines.where(~whole).select(
-        *POSITION, "text", F.last(F.when(opens, F.struct("block", "line")), ignorenulls=True).over(
-            in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("begin")), "csv_parts")
-    last = parts.groupBy("file", "block").agg(F.max("begin").alias("begin")).select(
-        "file", "block", F.last("begin", ignorenulls=True).over(earlier).alias("begun_before"))
-    parts = parts.join(last, ["file", "block"]).withColumn("begin", F.coalesce("begin", "begun_before"))
-    joined = parts.groupBy("file", "begin").agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts"))
-    return records.unionByName(joined.select(
-        "file", "begin.block", "begin.line", F.array_join(F.col("parts.text"), "\n").alias("text")))
-
 
 def _fields(text: Column, n: int) -> Column:
     """The first ``n`` fields of a record as text; missing ones are null."""
@@ -74,11 +27,11 @@ def _fields(text: Column, n: int) -> Column:
     return F.array(*(parsed[f"f{i}"] for i in range(n)))
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    """Per file, the position and the column names of its header: the first record."""
-    first = records.where("block = 0").groupBy("file").agg(F.min_by("text", F.struct("block", "line")).alias("header"),
-                                                           F.min("line").alias("header_line"))
-    first = stored(first.withColumn("header", F.ltrim(F.col("header"), F.lit(BYTE_ORDER_MARK))), "csv_headers")
+def _headers(files: DataFrame) -> DataFrame:
+    """Per file, the column names in its header, the first record, and the number of rows in earlier files."""
+    first = files.select("file", F.ltrim(F.col("first"), F.lit(BYTE_ORDER_MARK)).alias("header"), F.coalesce(
+        F.sum(F.col("records") - 1).over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+    first = stored(first, "csv_headers")
     # No header has more fields than commas and one.
     most = first.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))))).first()[0]
     fields = first.withColumn("names", _fields(F.col("header"), (most or 0) + 1))
@@ -87,25 +40,33 @@ def _headers(records: DataFrame) -> DataFrame:
     return fields.withColumn("names", F.slice("names", 1, F.coalesce(last, F.lit(0))))
 
 
-def _typed(value: Column, name: str, lenient: bool, date_format: str | None) -> Column:
+def _typed(value: Column, name: str, date_format: str | None) -> Column:
+    """The text ``value`` in the type of column ``name``; null if it cannot be read."""
     dtype = PRODUCTION_TYPES.get(name, "string")
     if dtype == "timestamp_ntz":
-        parsed = (F.try_to_timestamp(value, F.lit(date_format)) if date_format else value.try_cast(dtype)).cast(dtype)
-        kind = "date"
-    elif dtype == "bigint":
+        return (F.try_to_timestamp(value, F.lit(date_format)) if date_format else value.try_cast(dtype)).cast(dtype)
+    if dtype == "bigint":
         number = value.try_cast("double")
         parsed = F.coalesce(value.try_cast("bigint"), F.when(number == F.floor(number), number.cast("bigint")))
         # Text like 150.7 casts to a whole number, but is none.
-        parsed = F.when(number == F.floor(number), parsed)
-        kind = "whole number"
-    elif dtype == "double":
-        parsed, kind = value.try_cast("double"), "number"
-    else:
-        return value
-    if lenient:
-        return parsed
-    failure = F.concat(F.lit(f"unreadable {kind} in column {name} of "), F.col("file"), F.lit(": "), value)
-    return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(failure).cast(dtype)).otherwise(parsed)
+        return F.when(number == F.floor(number), parsed)
+    return value.try_cast("double") if dtype == "double" else value
+
+
+def _checked(names: list[str]) -> Column:
+    """The typed cells t0, t1, ... of a row as one struct; fails if one is null but its text (c0, c1, ...) is not."""
+    unread, value = F, F
+    for i, name in enumerate(names):
+        kind = KINDS.get(PRODUCTION_TYPES.get(name))
+        if kind:
+            bad = F.col(f"t{i}").isNull() & F.col(f"c{i}").isNotNull()
+            unread, value = unread.when(bad, f"{kind} in column {name}"), value.when(bad, F.col(f"c{i}"))
+    own = F.struct(*(F.col(f"t{i}").alias(name) for i, name in enumerate(names)))
+    if unread is F:
+        return own
+    # One message for the whole row: one per column makes code that Java does not compile.
+    failure = F.raise_error(F.concat(F.lit("unreadable "), unread, F.lit(" of "), F.col("file"), F.lit(": "), value))
+    return F.when(unread.isNull(), own).otherwise(failure)
 
 
 def load_production(spark: SparkSession, path: str, tokens=MISSING_TOKENS, lenient: bool = False,
@@ -119,22 +80,25 @@ def load_production(spark: SparkSession, path: str, tokens=MISSING_TOKENS, lenie
     ``lenient``, such cells become null.  Records with more fields than their
     header fail either way.
     """
-    records = csv_records(spark, path)
-    headers = stored(_headers(records), "csv_names")
+    records, files = csv_records(spark, path)
+    headers = stored(_headers(files), "csv_names")
     found = {r["name"] for r in headers.select(F.explode("names").alias("name"))
              .where("name is not null").distinct().collect()}
     names = [n for n in PRODUCTION_TYPES if n in found] + sorted(found - set(PRODUCTION_TYPES))
     widest = headers.agg(F.max(F.size("names"))).first()[0] or 0
 
-    rows = records.join(headers.select("file", "header_line", "names"), "file").where(
-        (F.col("block") > 0) | (F.col("line") > F.col("header_line")))
-    rows = rows.select(*POSITION, "names", _fields(F.col("text"), widest + 1).alias("fields"))
-    surplus = F.exists(F.slice("fields", F.size("names") + 1, widest + 1), lambda f: f.isNotNull())
+    places = headers.select("file", "earlier", F.size("names").alias("width"), F.array(
+        *(F.array_position("names", F.lit(n)).cast("int") - 1 for n in names)).cast("array<int>").alias("places"))
+    rows = records.where("record > 0").join(F.broadcast(places), "file").select(
+        "file", (F.col("earlier") + F.col("record") - 1).alias("_row"), "width", "places",
+        _fields(F.col("text"), widest + 1).alias("fields"))
+    # The largest field beyond the header is null only if all of them are.
+    surplus = F.array_max(F.slice("fields", F.col("width") + 1, widest + 1)).isNotNull()
     checked = F.when(surplus, F.raise_error(F.concat(F.lit("more fields than in the header of "), F.col("file")))
                      .cast("array<string>")).otherwise(F.col("fields"))
     rows = rows.withColumn("fields", F.transform(checked, lambda f: F.when(~f.isin(*tokens), f)))
-    cells = (F.get("fields", F.array_position("names", F.lit(n)).cast("int") - 1) for n in names)
-    typed = rows.select(F.struct(*POSITION).alias("position"),
-                        F.struct(*(_typed(c, n, lenient, date_format).alias(n) for n, c in zip(names, cells))).alias("own")
-                        if names else F.lit(None).alias("own"))
-    return with_row_index(typed, ["position"], "Row_ID").select("Row_ID", *([F.col("own.*")] if names else []))
+    cells = rows.select("file", "_row", *(F.get("fields", F.get("places", F.lit(i))).alias(f"c{i}") for i in range(len(names))))
+    typed = cells.select("*", *(_typed(F.col(f"c{i}"), n, date_format).alias(f"t{i}") for i, n in enumerate(names)))
+    if lenient or not names:
+        return typed.select(F.col("_row").alias("Row_ID"), *(F.col(f"t{i}").alias(n) for i, n in enumerate(names)))
+    return typed.select(F.col("_row").alias("Row_ID"), _checked(names).alias("own")).select("Row_ID", "own.*")

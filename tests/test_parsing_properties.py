@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shiftlens.operators.indexing import with_row_index
-from shiftlens.sources import uploads
+from shiftlens.sources import csv_records, uploads
 
 SETTINGS = settings(max_examples=5, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -88,3 +90,19 @@ def test_row_index_is_dense_and_ordered_with_a_hot_key(spark):
     ordered = sorted(indexed, key=lambda r: r.i)
     keys = [(r.k, r.v) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_csv_records_do_not_depend_on_batches():
+    rng = random.Random(5)
+    # Made-up lines of blocks, some of which begin within a quoted field.
+    lines = [(block, block % 2 == 1, rng.choice(["a,b", "", " \r", 'a,"b', 'c",d', '"x ""y"""'])) for block in range(6) for _ in range(40)]
+    lines += [(6, False, rng.choice(["a,b", "c", ""])) for _ in range(40)]
+
+    def records(size: int) -> list[tuple]:
+        batches = (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*lines[i:i + size])], names=["number", "inside", "text"])
+                   for i in range(0, len(lines), size))
+        return [tuple(r.values()) for batch in csv_records._block_records(batches) for r in batch.to_pylist()]
+
+    whole = records(len(lines))
+    assert {r[0] for r in whole} == set(range(7)) and any(place == -1 for _, place, _ in whole)
+    assert all(records(size) == whole for size in (1, 2, 3, 7, 40))

@@ -143,6 +143,12 @@ def test_quoted_line_breaks_across_blocks_of_a_file(spark, tmp_path):
     assert [(r["Row_ID"], r["entry_id"], r["Remarks"], r["own"]) for r in got] == want
 
 
+def test_loading_sorts_and_moves_no_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("entry_id,Date\n1,2024-01-01\n2,2024-01-02\n")
+    plan = load_production(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "rangepartitioning" not in plan
+
+
 @pytest.mark.parametrize("text,message", [
     ("entry_id,Date\n1,2024-01-01\n2,soon\n", "unreadable date in column Date of .*bad.csv"),
     ('entry_id,Remarks\n1,"open\n2,x\n', "inside a quoted field: .*bad.csv"),
