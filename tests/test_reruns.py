@@ -74,6 +74,31 @@ def test_export_keeps_entry_id_order_across_partitions(spark):
     assert got == want
 
 
+def test_many_tasks_write_and_read_one_export(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from shiftlens.sources import csv_export
+
+    # Made-up remarks, some of several lines.
+    rows = spark.range(3000).select(F.col("id").alias("entry_id"), F.col("id").cast("string").alias("number"), F.when(
+        F.col("id") % 3 > 0, F.format_string('é "%s",\nnext', F.col("id"))).alias("Remarks")).repartition(5)
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for key, value in zip(keys, ("9000", "1", "false")):
+            spark.conf.set(key, value)
+        csv_export.export_csv(rows, str(tmp_path / "out"))
+        back = csv_export.read_export(spark, str(tmp_path / "out"), rows.drop("entry_id").schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        got = sorted((int(r.number), r.Remarks) for r in back.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = [(i, f'é "{i}",\nnext' if i % 3 else None) for i in range(3000)]
+    assert got == want
+    lines = "".join(f'{i},"é ""{i}"",\nnext"\n' if i % 3 else f"{i},\n" for i in range(3000))
+    assert next((tmp_path / "out").glob("*.csv")).read_text("utf-8") == "number,Remarks\n" + lines
+
+
 def test_request_rows_with_only_closed_ranges(spark):
     import datetime as dt
 
